@@ -8,12 +8,18 @@ arguments with the defaults the jobs run with day to day.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logloom.operators import logs
+from logloom.operators import logs, messages, segments, tagging
+from logloom.sources import warehouse
+from logloom.session import run_dir
 from logloom.sources.tables import read_table
 
+log = logging.getLogger("logloom.jobs")
+
 SYS_LOG_COLUMNS = ["id", "user_id", "operation", "time", "gmt_create", "type"]
 
 
@@ -96,3 +102,176 @@ def operation_time_quantiles_approx(spark: SparkSession, root: str) -> DataFrame
 def operation_running_stats(spark: SparkSession, root: str) -> DataFrame:
     """Running visits, total and mean per operation, one row per log row."""
     return logs.running_operation_stats(_log(spark, root))
+
+
+# --- topic messages --------------------------------------------------------
+
+def _write_quarantine(spark: SparkSession, bad: DataFrame, name: str) -> str:
+    """Land unreadable messages in a side table and log how many there were."""
+    path = run_dir(spark, name)
+    bad.write.mode("error").parquet(path)
+    count = spark.read.parquet(path).count()
+    log.info("%s: %d unreadable messages quarantined in %s", name, count, path)
+    return path
+
+
+def log_messages_unpack(spark: SparkSession, root: str, write_quarantine: bool = True) -> DataFrame:
+    """Typed access-log rows from JSON-array messages; unreadable messages
+    go to a quarantine side table."""
+    msgs = read_table(spark, root, "log_messages")
+    if write_quarantine:
+        _write_quarantine(spark, messages.quarantine(msgs), "log_messages_quarantine")
+    return messages.unpack_log_messages(msgs)
+
+
+def log_messages_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Unpacked access-log records with redeliveries removed, one per id."""
+    msgs = read_table(spark, root, "log_messages")
+    keep = ["kafka_partition", "msg_offset", "msg_ts"]
+    records = messages.unpack_log_messages(msgs, keep=keep)
+    return messages.dedup_records(records).drop("msg_ts")
+
+
+def label_messages_extract(spark: SparkSession, root: str, write_quarantine: bool = True) -> DataFrame:
+    """Typed product-metric rows from messages in either key spelling."""
+    msgs = read_table(spark, root, "label_messages")
+    if write_quarantine:
+        _write_quarantine(spark, messages.label_quarantine(msgs), "label_messages_quarantine")
+    return messages.extract_labels(msgs)
+
+
+def log_messages_async_parse(
+    spark: SparkSession, root: str, timeout_s: float = 600.0, capacity: int = 16
+) -> DataFrame:
+    """Access-log messages parsed by a bounded number of concurrent calls per
+    task; failures and timeouts come back as rows with an error text."""
+    msgs = read_table(spark, root, "log_messages").where(F.col("value").isNotNull())
+    return messages.async_parse(msgs, timeout_s=timeout_s, capacity=capacity)
+
+
+# --- product metrics and tagging ------------------------------------------
+
+AS_OF = dt.date(2026, 3, 31)
+
+
+def _labels(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "goods_label")
+
+
+def goods_label_filter(
+    spark: SparkSession, root: str,
+    predicate: str = "label_value <= 90 AND label_value > -1 AND label_name = 'days_listed'",
+) -> DataFrame:
+    """Metric rows selected by a SQL predicate (pushed into the scan)."""
+    return _labels(spark, root).where(F.expr(predicate))
+
+
+def goods_label_partition_scan(spark: SparkSession, root: str, date_cd: str = "20260331") -> DataFrame:
+    """Selected columns of one daily partition of the metric table."""
+    cols = ["goods_id", "goods_sn", "bu_code", "label_name", "label_value", "the_date_cd"]
+    return warehouse.partition_scan(_labels(spark, root), cols, "the_date_cd", date_cd)
+
+
+def goods_label_macro_load(
+    spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 4, 1),
+    predicate: str = "the_date_cd = '#{now(),yyyyMMdd,-,1}'",
+) -> DataFrame:
+    """Metric rows chosen by a predicate with date or number macros."""
+    return warehouse.macro_load(_labels(spark, root), predicate, as_of)
+
+
+def goods_label_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per product and day with a column per metric."""
+    return tagging.pivot_metrics(_labels(spark, root))
+
+
+def goods_tag_rows(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Tag records per metric row of the as-of day, rules applied row by row."""
+    day = _labels(spark, root).where(F.col("the_date_cd") == tagging.date_cd(as_of))
+    return tagging.tag_rows(day, as_of)
+
+
+def goods_tag_entities(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Tags per product, combining the product's metric rows of the as-of day."""
+    day = _labels(spark, root).where(F.col("the_date_cd") == tagging.date_cd(as_of))
+    return tagging.tag_entities(day)
+
+
+def rule_catalog_join(spark: SparkSession, root: str, tag_id: int | None = 101) -> DataFrame:
+    """A tag's rules with its business unit, in priority order."""
+    return segments.rule_catalog(read_table(spark, root, "compute_rule"), read_table(spark, root, "tags_info"), tag_id)
+
+
+def rules_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Each tag's rules gathered into one ordered list."""
+    return segments.rules_by_tag(read_table(spark, root, "compute_rule"), read_table(spark, root, "tags_info"))
+
+
+def _segments(spark, root, days, rule_ids=None):
+    return segments.rule_segments(spark, _labels(spark, root), read_table(spark, root, "compute_rule"),
+                                  days, rule_ids)
+
+
+def rule_tree_segments(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Members of every rule's tree of SQL leaves on the as-of day."""
+    return _segments(spark, root, [tagging.date_cd(as_of)]).select("rule_id", "source_id", "goods_id")
+
+
+def _tiers(spark, root, as_of):
+    return segments.exclusive_tiers(_segments(spark, root, [tagging.date_cd(as_of)]))
+
+
+def exclusive_tiers(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Each product in the first rule of its tag, by priority, that holds it."""
+    return _tiers(spark, root, as_of).select("source_id", "goods_id", "rule_id")
+
+
+def segment_sizes(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Exclusive member count of every rule."""
+    return segments.segment_sizes(_tiers(spark, root, as_of), read_table(spark, root, "compute_rule"))
+
+
+def segment_pack(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Exclusive members of each rule packed as 4096-byte bitmaps per bucket."""
+    packed = segments.pack_segments(_tiers(spark, root, as_of))
+    return packed.select("source_id", "rule_id", "bucket", "bitmap", "members")
+
+
+def segment_unpack(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Packed member bitmaps read back into one row per rule and product."""
+    path = run_dir(spark, "segment_pack")
+    segment_pack(spark, root, as_of).write.parquet(path)
+    return segments.unpack_segments(spark.read.parquet(path))
+
+
+def _pair(spark, root, as_of, rule_a, rule_b):
+    segs = _segments(spark, root, [tagging.date_cd(as_of)], [rule_a, rule_b])
+    return segments.segment_set(segs, rule_a), segments.segment_set(segs, rule_b)
+
+
+def segment_union(spark: SparkSession, root: str, as_of: dt.date = AS_OF, rule_a: int = 1001, rule_b: int = 1002) -> DataFrame:
+    """Products in either of two rule segments."""
+    return segments.segment_union(*_pair(spark, root, as_of, rule_a, rule_b))
+
+
+def segment_intersect(spark: SparkSession, root: str, as_of: dt.date = AS_OF, rule_a: int = 1001, rule_b: int = 1002) -> DataFrame:
+    """Products in both of two rule segments."""
+    return segments.segment_intersect(*_pair(spark, root, as_of, rule_a, rule_b))
+
+
+def segment_except(spark: SparkSession, root: str, as_of: dt.date = AS_OF, rule_a: int = 1001, rule_b: int = 1002) -> DataFrame:
+    """Products in the first rule segment but not the second."""
+    return segments.segment_except(*_pair(spark, root, as_of, rule_a, rule_b))
+
+
+def tag_overlap_matrix(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Products shared by each pair of rules of a tag, before tiers."""
+    return segments.overlap_matrix(_segments(spark, root, [tagging.date_cd(as_of)]))
+
+
+def tag_segment_changes(
+    spark: SparkSession, root: str, day_old: dt.date = dt.date(2026, 3, 30), day_new: dt.date = dt.date(2026, 3, 31)
+) -> DataFrame:
+    """Products that entered or left each rule between two days."""
+    old, new = tagging.date_cd(day_old), tagging.date_cd(day_new)
+    return segments.segment_changes(_segments(spark, root, [old, new]), old, new)
