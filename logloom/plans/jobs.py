@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators import logs, messages, segments, tagging
+from logloom.operators import logs, messages, patterns, segments, tagging
 from logloom.sources import warehouse
 from logloom.session import run_dir
 from logloom.sources.tables import read_table
@@ -275,3 +275,15 @@ def tag_segment_changes(
     """Products that entered or left each rule between two days."""
     old, new = tagging.date_cd(day_old), tagging.date_cd(day_new)
     return segments.segment_changes(_segments(spark, root, [old, new]), old, new)
+
+
+# --- event patterns --------------------------------------------------------
+
+def order_pay_timeout(spark: SparkSession, root: str, within: dt.timedelta = dt.timedelta(seconds=1)) -> DataFrame:
+    """Each order creation as paid in time ('success') or 'timeout'."""
+    return patterns.match_next(read_table(spark, root, "order_events"), within)
+
+
+def latency_sequence_match(spark: SparkSession, root: str, within: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
+    """Per user, a start followed by green, yellow, red and danger calls within the bound."""
+    return patterns.match_sequence(_log(spark, root), within)
