@@ -21,7 +21,7 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _cell(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, float) and v.is_integer():
         return int(v)
