@@ -12,3 +12,17 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_python_functions_by_value() -> None:
+    """Python functions that run in Spark tasks (pandas UDFs, stateful
+    stream functions, listings) are serialized with their code, so executors
+    need not have this package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_python_functions_by_value()

@@ -281,3 +281,33 @@ def rules_by_tag(rules: DataFrame, tags: DataFrame) -> DataFrame:
     )
     return lists.join(F.broadcast(tags.select(F.col("id").alias("_tag"), "bu_code")),
                       F.col("source_id") == F.col("_tag"), "left").select("source_id", "bu_code", "rules")
+
+
+def snapshot_documents(tiers: DataFrame, rules: DataFrame, tags: DataFrame, create_date: str) -> DataFrame:
+    """One snapshot document per catalog rule: exclusive member count and the
+    packed bitmaps (lower-case hex, sorted by bucket), keyed by
+    ``tag_id-rule_id-create_date`` so that a rerun for the day replaces it.
+    The bitmap list of a rule holds one entry per occupied bucket of 32768
+    ids, which bounds it by the id range, not by the row count."""
+    packed = pack_segments(tiers, ["rule_id"])
+    per_rule = packed.groupBy("rule_id").agg(
+        F.sum("members").cast("bigint").alias("members"),
+        F.array_sort(F.collect_list(F.struct(F.col("bucket"), F.lower(F.hex("bitmap")).alias("bitmap_hex")))).alias("buckets"),
+    )
+    empty = F.array().cast("array<struct<bucket:bigint,bitmap_hex:string>>")
+    return (
+        rules.join(F.broadcast(tags.select(F.col("id").alias("_tag"), "bu_code")), F.col("source_id") == F.col("_tag"), "left")
+        .join(per_rule, rules["id"] == per_rule["rule_id"], "left")
+        .select(
+            F.concat_ws("-", F.col("source_id").cast("string"), F.col("id").cast("string"), F.lit(create_date)).alias("doc_id"),
+            F.col("source_id").alias("tag_id"),
+            F.col("id").alias("rule_id"),
+            F.col("name").alias("rule_name"),
+            "code",
+            "bu_code",
+            "rule_order",
+            F.lit(create_date).alias("create_date"),
+            F.coalesce("members", F.lit(0)).cast("bigint").alias("members"),
+            F.coalesce("buckets", empty).alias("buckets"),
+        )
+    )

@@ -13,8 +13,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators import logs, messages, patterns, segments, tagging
-from logloom.sources import warehouse
+from logloom.operators import ingest, logs, messages, patterns, running, segments, tagging
+from logloom.session import run_dir
+from logloom.sinks.files import with_upload_partitions, write_partitioned
+from logloom.sinks.index import FolderIndex
+from logloom.sources import catalog, warehouse
+from logloom.streaming import streams
 from logloom.session import run_dir
 from logloom.sources.tables import read_table
 
@@ -287,3 +291,94 @@ def order_pay_timeout(spark: SparkSession, root: str, within: dt.timedelta = dt.
 def latency_sequence_match(spark: SparkSession, root: str, within: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     """Per user, a start followed by green, yellow, red and danger calls within the bound."""
     return patterns.match_sequence(_log(spark, root), within)
+
+
+def tag_snapshot_build(spark: SparkSession, root: str, as_of: dt.date = AS_OF, index_path: str | None = None) -> DataFrame:
+    """Evaluate every tag's rule trees, make tiers exclusive, pack members
+    and upsert one snapshot document per rule and day into the index."""
+    rules = read_table(spark, root, "compute_rule")
+    tags = read_table(spark, root, "tags_info")
+    create_date = as_of.isoformat()
+    docs = segments.snapshot_documents(_tiers(spark, root, as_of), rules, tags, create_date)
+    store = FolderIndex(index_path or run_dir(spark, "tag_snapshots"))
+    store.upsert_partitions(docs, "create_date")
+    saved = store.read(spark, SNAPSHOT_SCHEMA).where(F.col("create_date") == create_date)
+    for r in saved.select("rule_id", "members").collect():
+        log.info("tag snapshot %s: rule %s has %s members", create_date, r["rule_id"], r["members"])
+    return saved.select(*[c.split(" ")[0] for c in SNAPSHOT_SCHEMA.split(", ")])
+
+
+SNAPSHOT_SCHEMA = (
+    "doc_id STRING, tag_id BIGINT, rule_id BIGINT, rule_name STRING, code STRING, bu_code STRING, "
+    "rule_order INT, create_date STRING, members BIGINT, "
+    "buckets ARRAY<STRUCT<bucket: BIGINT, bitmap_hex: STRING>>"
+)
+
+
+# --- staged rows, paths and files -----------------------------------------
+
+def import_rows_conform(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Type staged text columns by the column spec; write valid rows to a
+    typed table, invalid rows with reasons to a reject table, and log the
+    reject count per column."""
+    conformed = ingest.conform(read_table(spark, root, "import_rows"))
+    out = out_dir or run_dir(spark, "import_rows")
+    conformed.write.mode("overwrite").parquet(f"{out}/conformed")
+    saved = spark.read.parquet(f"{out}/conformed")
+    saved.where(F.size("bad_columns") == 0).drop("bad_columns").write.mode("overwrite").parquet(f"{out}/typed")
+    (read_table(spark, root, "import_rows").join(saved.where(F.size("bad_columns") > 0).select("row_no", "bad_columns"), "row_no")
+     .write.mode("overwrite").parquet(f"{out}/rejects"))
+    for r in ingest.reject_counts(saved).collect():
+        log.info("import_rows: %s rejected values in %s", r["count"], r["column"])
+    return saved
+
+
+def import_rows_standardize(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows with camel-case names, trimmed text and padded codes."""
+    return ingest.standardize(read_table(spark, root, "import_rows"))
+
+
+def import_duration_totals(spark: SparkSession, root: str, separator: str = ":") -> DataFrame:
+    """Per staging batch, summed stock ages and handling times as text."""
+    return ingest.duration_totals(read_table(spark, root, "import_rows"), separator)
+
+
+def trace_path_vertices(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct vertex ids in traversal paths and how many paths touch each."""
+    return ingest.path_vertices(read_table(spark, root, "trace_paths"))
+
+
+PARTITIONED_LOG_SCHEMA = (
+    "id BIGINT, user_id BIGINT, operation STRING, time INT, gmt_create TIMESTAMP, type INT, "
+    "upload_month STRING, upload_date STRING"
+)
+
+
+def sys_log_partitioned_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Land the access log under upload_month=/upload_date= folders and read
+    it back; partition values stay strings."""
+    out = out_dir or run_dir(spark, "sys_log_by_day")
+    rows = _log(spark, root).select(*SYS_LOG_COLUMNS)
+    write_partitioned(with_upload_partitions(rows), out, ["upload_month", "upload_date"])
+    return spark.read.schema(PARTITIONED_LOG_SCHEMA).parquet(out)
+
+
+def category_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Running quantity total per category, one row per sale in sale_id order."""
+    return running.running_totals(
+        read_table(spark, root, "category_sale").select("sale_id", "category", "qty"),
+        ["category"], ["sale_id"], {"running_total": F.col("qty")}, "running_rows",
+    ).select("sale_id", "category", "running_total", "running_rows")
+
+
+def token_running_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running count per token, one row per token occurrence in line order."""
+    tokens = streams.line_tokens(read_table(spark, root, "text_lines"))
+    return running.running_totals(tokens, ["token"], ["line_id", "pos"], {}, "running_count").select(
+        "line_id", "pos", "token", "running_count")
+
+
+def rule_tables_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Register the rule tables under their bare names for rule SQL and
+    report each table's columns and row count."""
+    return catalog.register_folder_tables(spark, root, catalog.RULE_TABLES)
