@@ -305,9 +305,11 @@ def tag_snapshot_build(spark: SparkSession, root: str, as_of: dt.date = AS_OF, i
     saved = store.read(spark, SNAPSHOT_SCHEMA).where(F.col("create_date") == create_date)
     for r in saved.select("rule_id", "members").collect():
         log.info("tag snapshot %s: rule %s has %s members", create_date, r["rule_id"], r["members"])
-    return saved.select(*[c.split(" ")[0] for c in SNAPSHOT_SCHEMA.split(", ")])
+    return saved.select(*SNAPSHOT_COLUMNS)
 
 
+SNAPSHOT_COLUMNS = ["doc_id", "tag_id", "rule_id", "rule_name", "code", "bu_code", "rule_order", "create_date",
+                    "members", "buckets"]
 SNAPSHOT_SCHEMA = (
     "doc_id STRING, tag_id BIGINT, rule_id BIGINT, rule_name STRING, code STRING, bu_code STRING, "
     "rule_order INT, create_date STRING, members BIGINT, "
