@@ -34,3 +34,20 @@ def test_snapshot_grand_total(spark, sf001):
     sales = spark.read.parquet(f"{sf001}/category_sale.parquet").where("category IS NOT NULL")
     assert len(snap) == 1
     assert snap[0].grand_total == (sales.agg(F.sum("qty")).first()[0] or 0)
+
+
+def test_archive_across_restart_adds_and_loses_nothing(spark, sf001):
+    from logloom.sources.tables import SCHEMAS
+    from logloom.streaming import stats
+
+    landing, out = run_dir(spark, "test_landing"), run_dir(spark, "test_archive")
+    msgs = spark.read.schema(SCHEMAS["log_messages"]).parquet(f"{sf001}/log_messages.parquet")
+    msgs.where("kafka_partition = 0").write.parquet(f"{landing}/part=a")
+    stream = spark.readStream.schema(SCHEMAS["log_messages"]).option("recursiveFileLookup", "true").parquet(landing)
+    stats.archive(spark, stream, out)
+    msgs.where("kafka_partition <> 0").write.parquet(f"{landing}/part=b")
+    stream = spark.readStream.schema(SCHEMAS["log_messages"]).option("recursiveFileLookup", "true").parquet(landing)
+    got = stats.archive(spark, stream, out)
+    expected = messages.unpack_log_messages(msgs).withColumn("day", F.to_date("gmt_create")).select(*stats.ARCHIVE_COLUMNS)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
