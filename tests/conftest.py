@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -17,10 +16,6 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
     )
     session = builder.getOrCreate()
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        folder = tempfile.mkdtemp(prefix="logloom-test-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
