@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm.common import SPACES, corpus_table, kept, text_of
+from logloom.llm.common import SPACES, by_ids, corpus_table, kept, text_of
 from logloom.session import run_dir
 
 INDEX_COLUMNS = "text_sha256 STRING, keep_id BIGINT"
@@ -71,4 +71,4 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with one row left of each group of equal texts."""
     found = deduplicate(docs, DigestIndex(spark, run_dir(spark, "digest-index")))
-    return docs.join(found.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return by_ids(docs, kept(found.where(~F.col("kept")).select("doc_id"), "exact-copies"), "left_anti")

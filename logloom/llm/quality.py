@@ -19,7 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm.common import corpus_table, kept, text_of
+from logloom.llm.common import by_ids, corpus_table, kept, text_of
 
 STATISTICS = [
     "words", "mean_word", "uppercase", "symbols", "bars", "digits", "punctuation",
@@ -135,5 +135,5 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the classifier doesn't reject."""
-    rejected = scored(docs, labels).where("predicted = 0").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rejected = kept(scored(docs, labels).where("predicted = 0").select("doc_id"), "rejected")
+    return by_ids(docs, rejected, "left_anti")
