@@ -62,7 +62,7 @@ def half_even_mean(total: str | Column, count: str | Column, places: int = 4) ->
 def trunc_div(total: str | Column, count: str | Column) -> Column:
     """Integer quotient truncated toward zero (SQL AVG of an integer)."""
     total, count = _col(total).cast("bigint"), _col(count).cast("bigint")
-    return F.when(count != 0, ((total - total % count) / count).cast("bigint"))
+    return F.when(count != 0, F.call_function("div", total, count))
 
 
 def utc_day(ts: str | Column) -> Column:

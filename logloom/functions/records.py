@@ -31,6 +31,9 @@ LOG_RECORD_FIELDS: list[tuple[str, str, str]] = [
 LABEL_RECORD_KEYS = ["goods_sn", "bu_code", "bu_name", "lable_code", "lable_name", "lable_value",
                      "label_code", "label_name", "label_value", "type"]
 
+# First and last millisecond of the years 1 to 9999.
+TIMESTAMP_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
 TEXT_ARRAY_OF_MAPS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 
 
@@ -39,7 +42,12 @@ def text_record_schema(keys: list[str]) -> T.ArrayType:
 
 
 def parse_array(value: Column, schema: T.DataType) -> Column:
-    return F.from_json(value, schema)
+    """The array in ``value``; null if anything but white space follows it.
+
+    The parser stops at the end of the first value, so the text is read as
+    the only element of an outer array."""
+    outer = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema))
+    return F.when(F.size(outer) == 1, F.get(outer, F.lit(0)))
 
 
 def is_unreadable(value: Column, parsed: Column) -> Column:
@@ -65,5 +73,6 @@ def typed(text: Column, kind: str) -> Column:
     if kind == "string":
         return text
     if kind == "epoch_ms":
-        return F.timestamp_millis(text.try_cast("bigint"))
+        ms = text.try_cast("bigint")
+        return F.when(ms.between(*TIMESTAMP_MS), F.timestamp_millis(ms))
     return text.try_cast(kind)

@@ -22,10 +22,10 @@ FALSE_WORDS = ["false", "f", "no", "n", "off", "0"]
 # Accepted date layouts: (shape of the text, parse pattern). Month and day
 # may have one digit in the dashed forms.
 DATE_LAYOUTS = [
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-M-d HH:mm:ss"),
-    (r"^[0-9]{8}$", "yyyyMMdd"),
-    (r"^[0-9]{14}$", "yyyyMMddHHmmss"),
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z", "yyyy-M-d"),
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z", "yyyy-M-d HH:mm:ss"),
+    (r"^[0-9]{8}\z", "yyyyMMdd"),
+    (r"^[0-9]{14}\z", "yyyyMMddHHmmss"),
 ]
 
 DECIMAL_PLACES = 6
@@ -55,9 +55,9 @@ def convert(text: Column, kind: str) -> Column:
         return text
     if kind in ("INTEGER", "LONG"):
         target = "int" if kind == "INTEGER" else "bigint"
-        return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(target))
+        return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(target))
     if kind == "DECIMAL":
-        shape = rf"^-?[0-9]+(\.[0-9]{{1,{DECIMAL_PLACES}}})?$"
+        shape = rf"^-?[0-9]+(\.[0-9]{{1,{DECIMAL_PLACES}}})?\z"
         return F.when(text.rlike(shape), text.try_cast(f"decimal(38,{DECIMAL_PLACES})"))
     if kind == "BOOLEAN":
         low = F.lower(text)
@@ -65,7 +65,7 @@ def convert(text: Column, kind: str) -> Column:
     if kind == "DATE":
         out = None
         for shape, pattern in DATE_LAYOUTS:
-            parsed = F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(pattern)))
+            parsed = F.when(text.rlike(shape), F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z")))
             out = parsed if out is None else F.coalesce(out, parsed)
         return out
     raise ValueError(f"unknown column type {kind}")
@@ -103,20 +103,21 @@ def hms_seconds(text: Column, separator: str = ":") -> Column:
     """Seconds of 'H', 'H:m' or 'H:m:s' (ASCII digits, missing trailing
     fields are 0, fields may overflow and carry); null when invalid."""
     sep = "\\" + separator if separator in r".^$*+?()[]{}|\-" else separator
-    shape = rf"^[0-9]+({sep}[0-9]+){{0,2}}$"
+    shape = rf"^[0-9]+({sep}[0-9]+){{0,2}}\z"
     parts = F.split(text, sep)
 
-    def field(i: int) -> Column:
-        return F.coalesce(F.get(parts, i).try_cast("bigint"), F.lit(0))
+    def field(i: int) -> Column:  # wide enough for a sum beyond 64 bits to be seen as one
+        part = F.get(parts, F.lit(i))
+        return F.when(part.isNull(), F.lit(0)).otherwise(part.try_cast("decimal(24,0)"))
 
-    return F.when(text.rlike(shape), field(0) * 3600 + field(1) * 60 + field(2))
+    return F.when(text.rlike(shape), (field(0) * 3600 + field(1) * 60 + field(2)).try_cast("bigint"))
 
 
 def duration_totals(rows: DataFrame, separator: str = ":") -> DataFrame:
     """Per batch: summed stock age (H:m:s text) and handling time (ms), as
     seconds and as readable text, with counts of unreadable values."""
     age = hms_seconds(F.col("stock_age"), separator)
-    ms = F.when(F.col("handle_ms").rlike(r"^[0-9]+$"), F.col("handle_ms").try_cast("bigint"))
+    ms = F.when(F.col("handle_ms").rlike(r"^[0-9]+\z"), F.col("handle_ms").try_cast("bigint"))
     g = rows.groupBy("batch_name").agg(
         F.coalesce(F.sum(age), F.lit(0)).cast("bigint").alias("age_seconds"),
         F.sum(F.when(age.isNull(), 1).otherwise(0)).cast("bigint").alias("age_bad"),

@@ -204,30 +204,43 @@ def async_parse(
                     if item is None:
                         return False
                     meta = {"topic": item[0], "kafka_partition": item[1], "msg_offset": item[2]}
-                    pending[pool.submit(call, item[3])] = (meta, time.monotonic())
+                    submit(meta, item[3])
                     return True
 
+                def submit(meta, value) -> None:
+                    begun: list[float] = []  # filled when a thread takes the call
+
+                    def timed():
+                        begun.append(time.monotonic())
+                        return call(value)
+
+                    pending[pool.submit(timed)] = (meta, value, begun)
+
                 more = True
                 while more and len(pending) < capacity:
                     more = submit_next()
                 while pending:
                     now = time.monotonic()
-                    deadline = min(t for _, t in pending.values()) + timeout_s
+                    deadline = min((b[0] if b else now) for _, _, b in pending.values()) + timeout_s
                     done, _ = wait(list(pending), timeout=max(0.0, deadline - now), return_when=FIRST_COMPLETED)
                     for fut in done:
-                        meta, _ = pending.pop(fut)
+                        meta, _, _ = pending.pop(fut)
                         try:
                             emit(meta, result=fut.result())
                         except Exception as exc:  # an unreadable message becomes an error row
                             emit(meta, error=f"{type(exc).__name__}: {exc}" or "error")
                     now = time.monotonic()
-                    for fut in [f for f, (_, t) in pending.items() if now - t >= timeout_s]:
-                        meta, _ = pending.pop(fut)
-                        fut.cancel()
-                        emit(meta, error=f"timeout after {timeout_s}s")
+                    hung = [f for f, (_, _, b) in pending.items() if b and now - b[0] >= timeout_s and not f.done()]
+                    for fut in hung:
+                        emit(pending.pop(fut)[0], error=f"timeout after {timeout_s}s")
+                    if hung:  # their threads are lost: waiting calls move to new ones
+                        pool.shutdown(wait=False)
+                        pool = ThreadPoolExecutor(max_workers=capacity)
+                        for fut in [f for f in pending if f.cancel()]:
+                            submit(*pending.pop(fut)[:2])
                     while more and len(pending) < capacity:
                         more = submit_next()
-                yield pd.DataFrame(rows, columns=fields)
+                yield pd.DataFrame(rows, columns=fields, dtype=object)  # floats would round long ids
         finally:
             pool.shutdown(wait=False, cancel_futures=True)
 

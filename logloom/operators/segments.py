@@ -45,7 +45,7 @@ def _tree(node, cat: Catalog):
     if not isinstance(node, dict):
         return ("empty",)
     if node.get("ruleType") == "RELATION":
-        kind = str(node.get("relationType") or "").upper()
+        kind = node.get("relationType")
         children = node.get("rules") or []
         if kind not in ("AND", "OR") or not children:
             return ("empty",)
@@ -89,7 +89,7 @@ def _leaf_members(spark: SparkSession, cat: Catalog, table: DataFrame, view: str
     fast, slow = [], []
     for i, sql in enumerate(cat.leaves):
         m = _SIMPLE_LEAF.match(sql)
-        if m and m.group(2).lower() == view.lower():
+        if m and m.group(2).lower() == view.lower() and "select" not in m.group(3).lower():
             try:
                 table.select(F.expr(m.group(1)), F.expr(m.group(3)))
                 fast.append((i, m.group(1), m.group(3)))
@@ -106,12 +106,17 @@ def _leaf_members(spark: SparkSession, cat: Catalog, table: DataFrame, view: str
         parts.append(table.select(day_col, F.explode(hits).alias("_h")).select(day_col, "_h.leaf", "_h.goods_id"))
     if slow:
         days = [r[0] for r in table.select(day_col).distinct().collect()]
+        shadowed = spark.table(view) if any(t.name == view and t.isTemporary for t in spark.catalog.listTables()) else None
         for d in days:
-            table.where(F.col(day_col) == F.lit(d)).drop(day_col).createOrReplaceTempView(view)
+            table.where(F.col(day_col) == F.lit(d)).createOrReplaceTempView(view)
             for i in slow:
                 q = spark.sql(cat.leaves[i])
                 parts.append(q.select(F.lit(d).alias(day_col), F.lit(i).alias("leaf"),
                                       F.col(q.columns[0]).cast("bigint").alias("goods_id")))
+        if shadowed is None:
+            spark.catalog.dropTempView(view)
+        else:
+            shadowed.createOrReplaceTempView(view)
     if not parts:
         return None
     out = parts[0]

@@ -383,4 +383,5 @@ def token_running_counts(spark: SparkSession, root: str) -> DataFrame:
 def rule_tables_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Register the rule tables under their bare names for rule SQL and
     report each table's columns and row count."""
-    return catalog.register_folder_tables(spark, root, catalog.RULE_TABLES)
+    found = [name for name in catalog.discover_folder_tables(root) if name in catalog.RULE_TABLES]
+    return catalog.register_folder_tables(spark, root, found)

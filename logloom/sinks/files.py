@@ -18,10 +18,10 @@ def with_upload_partitions(df: DataFrame, ts: str = "gmt_create") -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], file_format: str = "parquet") -> None:
     """Write ``df`` under ``col=value`` folders. Only the partitions present
     in ``df`` are replaced; all other partitions stay untouched. Rows are
-    clustered by the partition columns first so that each task writes few
-    files per partition."""
+    rebalanced by the partition columns first: small partitions get few
+    files, and large ones are split among several tasks."""
     (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

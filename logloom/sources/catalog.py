@@ -3,11 +3,10 @@ rule SQL written as ``FROM goods_label`` runs against it."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.session import hadoop_path
 from logloom.sources.tables import SCHEMAS, read_table
 
 
@@ -18,11 +17,9 @@ def bare_name(qualified: str) -> str:
 
 def discover_folder_tables(root: str) -> list[str]:
     """Tables stored as ``<name>.parquet`` in a folder (a metadata listing)."""
-    from pyarrow import fs
-
-    filesystem, base = (fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root))
-    infos = filesystem.get_file_info(fs.FileSelector(base.rstrip("/"), recursive=False))
-    return sorted(os.path.basename(i.path)[: -len(".parquet")] for i in infos if i.path.endswith(".parquet"))
+    folder, files = hadoop_path(root)
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return sorted(n[: -len(".parquet")] for n in names if n.endswith(".parquet"))
 
 
 def discover_jdbc_tables(spark: SparkSession, url: str, schema: str, properties: dict | None = None) -> list[str]:

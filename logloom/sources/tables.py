@@ -63,12 +63,10 @@ def read_table_stream(
 
     The file source tracks which files it has processed in the checkpoint, so
     each landed file is read exactly once and a rewritten file is not re-read.
+    A table may be one file or a folder of part files; the source needs a
+    pattern to accept either.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .format("parquet")
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(root)
+    return reader.load(f"{root.rstrip('/')}/{name}.parque[t]")

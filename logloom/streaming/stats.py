@@ -110,8 +110,8 @@ def stats_documents(stats_messages: DataFrame) -> DataFrame:
     """Decode statistics messages into documents (operation, sumVisit,
     avgTime); rows that are not JSON objects are dropped."""
     parsed = stats_messages.select(
-        "value", F.from_json("value", MESSAGE_FIELDS).alias("m"))
-    readable = parsed.where(F.col("m").isNotNull() & F.col("value").rlike(r"^\s*\{"))
+        "value", F.from_json("value", MESSAGE_FIELDS + ", _corrupt_record STRING").alias("m"))
+    readable = parsed.where(F.col("m").isNotNull() & F.col("m._corrupt_record").isNull() & F.col("value").rlike(r"^\s*\{"))
     return readable.select(F.col("m.f0").alias("operation"), F.col("m.f1").alias("sumVisit"),
                            F.col("m.f2").alias("avgTime"))
 
