@@ -4,8 +4,11 @@ A document is the set of its five-word shingles. MinHash samples of a set go
 into bands; documents that agree in a whole band are candidates. The samples
 are also folded into an odd sketch, a bitmap that holds for each place whether
 an odd number of samples fell there. The set bits in the XOR of two sketches
-tell how many samples differ, precisely so for very similar sets. Candidates
-that the sketches don't rule out are confirmed on the full sets.
+tell how many samples differ, precisely so for very similar sets. A second
+bitmap folds all shingles of the set in the same way. The set bits in the XOR
+of two of these are never more than the shingles that only one set has, so a
+pair with too many is certainly no link. Candidates that neither bitmap rules
+out are confirmed on the full sets.
 
 Documents with equal sets are one candidate. In each band's bucket, all
 members are first compared with the smallest one only, which joins most groups.
@@ -32,7 +35,9 @@ BANDS, ROWS = 32, 4  # a pair at the threshold is missed once in 190,000 times
 SKETCH_BITS = 512
 # XOR bits up to which a pair stays a candidate: 57 are expected at the threshold, with a deviation of 7.
 MOST_BITS = 94
+FOLD_BITS = 2048  # of the bitmap of all shingles
 BLOCK = 2048  # members of a bucket compared at once
+_WORDS = SKETCH_BITS // 64
 
 _random = np.random.default_rng(20240607)
 _odd = lambda n: _random.integers(0, 2**64, n, np.uint64) | np.uint64(1)
@@ -88,15 +93,20 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(_mixed(sets))
 
 
-def signature(sets: np.ndarray) -> tuple[np.ndarray, bytes]:
-    """Band hashes and odd sketch of a set of shingle hashes."""
+def _parities(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A bitmap, as 64-bit words, of the places that an odd number of hashes fall on."""
+    places = (hashes >> np.uint64(65 - size.bit_length())).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=size) & 1).astype(np.uint8)).view(np.int64)
+
+
+def signature(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Band hashes of a set of shingle hashes, and the bitmaps of its samples and of all its shingles."""
     least = np.full(len(_PERMUTE), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(sets), 1024):
         np.minimum(least, (sets[None, at:at + 1024] * _PERMUTE[:, None]).min(axis=1), out=least)
     samples = _mixed(least + _SAMPLE)
     bands = _mixed((samples.reshape(BANDS, ROWS) * _PLACE[:ROWS]).sum(axis=1, dtype=np.uint64))
-    odd = np.bincount((samples >> np.uint64(55)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return bands.view(np.int64), np.packbits(odd.astype(np.uint8)).tobytes()
+    return bands.view(np.int64), np.concatenate([_parities(samples, SKETCH_BITS), _parities(sets, FOLD_BITS)])
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,15 +127,19 @@ def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs of unlike components that the sketches allow, from rows sorted by block."""
     def pairs(block: pd.DataFrame) -> pd.DataFrame:
-        bits = np.frombuffer(b"".join(block["sketch"]), np.uint64).reshape(len(block), -1)
+        bits = np.stack(block["sketch"].to_list()).view(np.uint64)
+        samples, folds = np.ascontiguousarray(bits[:, :_WORDS]), bits[:, _WORDS:]
         ids, comp, n, side = (block[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "side"))
         across, found = side.any(), []
         for i in range(len(block) - 1):
-            fits = np.bitwise_count(bits[i + 1:] ^ bits[i]).sum(axis=1) <= MOST_BITS
+            fits = np.bitwise_count(samples[i + 1:] ^ samples[i]).sum(axis=1) <= MOST_BITS
             fits &= (comp[i + 1:] != comp[i]) & (100 * np.minimum(n[i + 1:], n[i]) >= PERCENT * np.maximum(n[i + 1:], n[i]))
             if across:
                 fits &= side[i + 1:] != side[i]
-            found += [(min(ids[i], b), max(ids[i], b)) for b in ids[i + 1:][fits]]
+            at = i + 1 + np.flatnonzero(fits)
+            apart = np.bitwise_count(folds[at] ^ folds[i]).sum(axis=1, dtype=np.int64)
+            at = at[(100 + PERCENT) * apart <= (100 - PERCENT) * (n[at] + n[i])]
+            found += [(min(ids[i], b), max(ids[i], b)) for b in ids[at]]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     held = None
@@ -157,7 +171,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     that is its own). Null and empty texts have no shingles and no links.
     """
     signed = kept(docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of(docs).alias("text")).mapInPandas(
-        _sign, "doc_id BIGINT, n_shingles BIGINT, set_id BINARY, bands ARRAY<BIGINT>, sketch BINARY"), "signatures")
+        _sign, "doc_id BIGINT, n_shingles BIGINT, set_id BINARY, bands ARRAY<BIGINT>, sketch ARRAY<BIGINT>"), "signatures")
     classes = kept(signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "equal-sets")
     single = kept(signed.join(classes.select("doc_id"), "doc_id", "left_semi").drop("set_id"), "distinct-sets")
 
@@ -168,7 +182,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = kept(banded.join(buckets, "band"), "bucket-members")
     sketches = single.select("doc_id", "n_shingles", "sketch")
     of = lambda side: sketches.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"s_{side}"))
-    likely = _xor_bits("s_a", "s_b") <= MOST_BITS
+    apart = _xor_bits("s_a", "s_b", _WORDS, _WORDS + FOLD_BITS // 64)
+    likely = (_xor_bits("s_a", "s_b", 0, _WORDS) <= MOST_BITS) & (
+        (100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b")))
     fits = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
     first = kept(members.select("a", F.col("doc_id").alias("b")).where("a < b").distinct()
                  .join(of("b"), "b").join(of("a"), "a").where(fits & likely).select("a", "b"), "first-pairs")
@@ -201,10 +217,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.coalesce(F.coalesce("component_id", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _xor_bits(a: str, b: str):
-    """Set bits in the XOR of two sketches, read as 64-bit words."""
-    word = lambda c, i: F.conv(F.hex(F.substring(c, 1 + 8 * i, 8)), 16, -10).cast("long")
-    return sum((F.bit_count(word(a, i).bitwiseXOR(word(b, i))) for i in range(SKETCH_BITS // 64)), F.lit(0))
+def _xor_bits(a: str, b: str, start: int, end: int):
+    """Set bits in the XOR of two sketches' words from ``start`` to before ``end``."""
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(start, end)), F.lit(0))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

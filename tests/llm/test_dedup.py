@@ -80,3 +80,19 @@ def test_empty_tables(spark):
     index = exact_dedup.DigestIndex(spark, run_dir(spark, "test-index"))
     for found in (exact_dedup.deduplicate(none, index), substring_dedup.without_repeats(none), near_dedup.near_duplicates(none)):
         assert found.count() == 0
+
+
+def test_the_bitmap_of_all_shingles_never_hides_a_difference_that_is_not_there():
+    rnd = random.Random(4)
+    for size in (1, 40, 400, 4000):
+        words = [str(rnd.random()) for _ in range(size)]
+        for changes in (0, 1, size // 20):
+            other = list(words)
+            for at in rnd.sample(range(size), min(changes, size)):
+                other[at] = "new"
+            a, b = (near_dedup.shingles(" ".join(t)) for t in (words, other))
+            (_, x), (_, y) = near_dedup.signature(a), near_dedup.signature(b)
+            samples = near_dedup.SKETCH_BITS // 64
+            bits = sum(int(w).bit_count() for w in (x ^ y).view("uint64")[samples:])
+            assert bits <= len(set(a.tolist()) ^ set(b.tolist()))
+            assert changes == 0 or bits > 0
