@@ -9,8 +9,9 @@ name; none collects data to the driver except the one-row range probes of
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.logcols import (
@@ -233,3 +234,70 @@ def running_operation_stats(log: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS
         "id", "operation", "running_count", "running_total",
         half_even_mean("running_total", "running_count").alias("running_avg"),
     )
+
+
+def slowest_calls(log: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` slowest calls per UTC day and operation; equal times go by id.
+
+    The filter on the position lets Spark keep only ``k`` rows per group in
+    each task before the shuffle, so a busy operation stays small.
+    """
+    longest = Window.partitionBy("day", "operation").orderBy(F.desc("time"), "id")
+    return (
+        log.where(F.col("gmt_create").isNotNull())
+        .select(utc_day("gmt_create").alias("day"), default_operation().alias("operation"), "id",
+                default_time().alias("time"), "user_id", "username", "method", "params", "gmt_create")
+        .withColumn("position", F.row_number().over(longest))
+        .where(F.col("position") <= k)
+        .select("day", "operation", "position", "id", "time", "user_id", "username", "method", "params", "gmt_create")
+    )
+
+
+def user_sessions(log: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """Sessions of each user: calls that follow one another within ``gap``.
+
+    Calls in one time slot as wide as the gap always share a session. They
+    are summed up map-side first, so a busy user counts by slots, not by calls.
+    """
+    width = gap // dt.timedelta(microseconds=1)
+    at = F.unix_micros("gmt_create")
+    slots = (
+        log.where(F.col("user_id").isNotNull() & F.col("gmt_create").isNotNull())
+        .groupBy("user_id", (at - F.pmod(at, F.lit(max(width, 1)))).alias("slot"))
+        .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("calls"))
+    )
+    in_order = Window.partitionBy("user_id").orderBy("first")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(in_order) > width, F.lit(True))
+    return (
+        slots.withColumn("begins", begins.cast("bigint"))
+        .withColumn("session", F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("user_id", "session")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("calls").alias("calls"))
+        .select("user_id", F.timestamp_micros("first").alias("session_start"), F.timestamp_micros("last").alias("session_end"),
+                "calls", F.expr("(last - first) div 1000000").alias("duration_seconds"))
+    )
+
+
+def latency_alerts(log: DataFrame, factor: float = 2, days: int = 7, min_calls: int = 5) -> DataFrame:
+    """Hours in which an operation's mean time is over ``factor`` times its
+    mean over the ``days`` times 24 hours before.
+
+    The log is reduced to one row per operation and hour; the baseline is a
+    window over those. Means are compared as exact fractions.
+    """
+    hourly = (
+        log.where(F.col("gmt_create").isNotNull())
+        .groupBy(default_operation().alias("operation"), F.expr("unix_seconds(gmt_create) - pmod(unix_seconds(gmt_create), 3600)").alias("start"))
+        .agg(F.count(F.lit(1)).alias("calls"), F.sum(default_time().cast("bigint")).alias("total"))
+    )
+    before = Window.partitionBy("operation").orderBy("start").rangeBetween(-days * 24 * 3600, -1)
+    limit = Fraction(str(factor))
+    exact = lambda total, count, by: F.col(total).cast("decimal(19,0)") * F.col(count).cast("decimal(13,0)") * F.lit(by).cast("decimal(9,0)")
+    return (
+        hourly.withColumn("baseline_calls", F.sum("calls").over(before))
+        .withColumn("baseline_total", F.sum("total").over(before))
+        .where((F.col("calls") >= min_calls) & (F.col("baseline_calls") > 0)
+               & (exact("total", "baseline_calls", limit.denominator) > exact("baseline_total", "calls", limit.numerator)))
+        .select(F.timestamp_seconds("start").alias("hour"), "operation", "calls", half_even_mean("total", "calls").alias("avg_time"),
+                "baseline_calls", half_even_mean("baseline_total", "baseline_calls").alias("baseline_avg"))
+    )

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.records import (
@@ -80,6 +80,33 @@ def dedup_records(records: DataFrame) -> DataFrame:
     return first.unionByName(records.where(F.col("id").isNull()))
 
 
+def lateness(messages: DataFrame, delays: list[int]) -> DataFrame:
+    """Records that come more than each delay (minutes) behind the newest
+    record of all earlier messages, as a watermark would see them.
+
+    The newest record so far is found in two steps, over the minutes and then
+    within each minute, so that no task has to go through all messages.
+    """
+    order = ["msg_ts", "kafka_partition", "msg_offset", "topic"]
+    records = unpack_log_messages(messages, keep=order).where(F.col("gmt_create").isNotNull())
+    at = F.unix_micros("gmt_create")
+    by_message = records.groupBy(*order).agg(F.max(at).alias("newest"), F.collect_list(at).alias("times")).withColumn(
+        "minute", F.floor(F.unix_seconds("msg_ts") / 60))
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    minutes = by_message.groupBy("minute").agg(F.max("newest").alias("newest")).select(
+        "minute", F.max("newest").over(earlier(Window.orderBy("minute"))).alias("before"))
+    seen = F.greatest("before", F.max("newest").over(earlier(Window.partitionBy("minute").orderBy(*order))))
+    # The window has to come before the explode, or it would run over records.
+    behind = by_message.join(minutes, "minute").select("times", seen.alias("seen")).select(F.explode("times").alias("at"), "seen")
+    late = {d: F.col("seen") - F.col("at") > d * 60_000_000 for d in delays}
+    hours = behind.groupBy(F.floor(F.col("at") / 3_600_000_000).alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"), *[F.count_if(where).alias(f"late_{d}") for d, where in late.items()])
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    rows = [F.struct(F.lit(d).cast("int").alias("delay_minutes"), total("records").alias("records"),
+                     total(f"late_{d}").alias("late_records"), F.count_if(F.col(f"late_{d}") > 0).alias("late_hours")) for d in late]
+    return hours.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def extract_labels(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One typed product-metric row per element of each readable message.
 

@@ -177,6 +177,31 @@ def segment_sizes(tiers: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def tier_performance(tiers: DataFrame, metrics: DataFrame, rules: DataFrame, tags: DataFrame) -> DataFrame:
+    """What the exclusive members of every rule sell and have in stock.
+
+    ``metrics`` holds the metric rows of one day. A product counts with its
+    largest value of a metric, so restated rows don't add up.
+    """
+    names = {"sales_amt": "sales_amt_30d", "sales_qty": "sales_qty_30d", "stock_qty": "stock_qty"}
+    values = (
+        metrics.where(F.col("label_name").isin(*names.values()) & ~F.isnan("label_value"))
+        .groupBy("goods_id")
+        .agg(*[F.max(F.when(F.col("label_name") == name, F.col("label_value"))).alias(out) for out, name in names.items()])
+    )
+    per_rule = (
+        tiers.join(values, "goods_id", "left").groupBy("rule_id")
+        .agg(F.count(F.lit(1)).alias("members"), *[F.sum(out).alias(out) for out in names])
+    )
+    return (
+        rules.select(F.col("source_id").alias("tag_id"), F.col("id").alias("rule_id"), F.col("name").alias("rule_name"))
+        .join(tags.select(F.col("id").alias("tag_id"), "tag_name"), "tag_id", "left")
+        .join(per_rule, "rule_id", "left")
+        .select("tag_id", "tag_name", "rule_id", "rule_name", F.coalesce("members", F.lit(0)).cast("bigint").alias("members"),
+                *[F.coalesce(out, F.lit(0.0)).alias(out) for out in names])
+    )
+
+
 def pack_segments(members: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Pack member ids into 4096-byte bitmaps, one per (keys, bucket).
 
@@ -316,3 +341,9 @@ def snapshot_documents(tiers: DataFrame, rules: DataFrame, tags: DataFrame, crea
             F.coalesce("buckets", empty).alias("buckets"),
         )
     )
+
+
+def snapshot_counts(documents: DataFrame) -> DataFrame:
+    """Products per stored snapshot document, counted in its bitmaps."""
+    members = F.aggregate("buckets", F.lit(0).cast("bigint"), lambda n, b: n + F.bitmap_count(F.unhex(b["bitmap_hex"])))
+    return documents.select(F.to_date("create_date").alias("day"), "tag_id", "rule_id", "rule_name", members.alias("members"))

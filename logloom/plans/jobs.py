@@ -13,13 +13,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators import ingest, logs, messages, patterns, running, segments, tagging
+from logloom.operators import ingest, logs, messages, metrics, patterns, running, segments, tagging
 from logloom.session import run_dir
 from logloom.sinks.files import with_upload_partitions, write_partitioned
 from logloom.sinks.index import FolderIndex
 from logloom.sources import catalog, warehouse
 from logloom.streaming import streams
-from logloom.session import run_dir
 from logloom.sources.tables import read_table
 
 log = logging.getLogger("logloom.jobs")
@@ -108,6 +107,23 @@ def operation_running_stats(spark: SparkSession, root: str) -> DataFrame:
     return logs.running_operation_stats(_log(spark, root))
 
 
+def operation_slowest_calls_topk(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The slowest calls of every operation and day, for incident reviews."""
+    return logs.slowest_calls(_log(spark, root), k)
+
+
+def user_session_stats(spark: SparkSession, root: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Calls and duration of each user's sessions, which end at a pause over ``gap``."""
+    return logs.user_sessions(_log(spark, root), gap)
+
+
+def operation_latency_alerts(
+    spark: SparkSession, root: str, factor: float = 2, days: int = 7, min_calls: int = 5
+) -> DataFrame:
+    """Hours in which an operation was much slower than in the days before."""
+    return logs.latency_alerts(_log(spark, root), factor, days, min_calls)
+
+
 # --- topic messages --------------------------------------------------------
 
 def _write_quarantine(spark: SparkSession, bad: DataFrame, name: str) -> str:
@@ -136,6 +152,11 @@ def log_messages_dedup(spark: SparkSession, root: str) -> DataFrame:
     return messages.dedup_records(records).drop("msg_ts")
 
 
+def log_lateness_report(spark: SparkSession, root: str, delays: tuple[int, ...] = (1, 10, 60, 180)) -> DataFrame:
+    """Records that a stream would drop as late under each watermark delay, in minutes."""
+    return messages.lateness(read_table(spark, root, "log_messages"), list(delays))
+
+
 def label_messages_extract(spark: SparkSession, root: str, write_quarantine: bool = True) -> DataFrame:
     """Typed product-metric rows from messages in either key spelling."""
     msgs = read_table(spark, root, "label_messages")
@@ -201,6 +222,33 @@ def goods_tag_entities(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -
     return tagging.tag_entities(day)
 
 
+def goods_label_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Faulty entries per day and metric, to be looked at before tagging."""
+    return metrics.quality_report(_labels(spark, root))
+
+
+def goods_label_refresh(
+    spark: SparkSession, root: str, base_day: dt.date = dt.date(2026, 3, 25), as_of: dt.date = AS_OF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Today's partition of the metric table: that of ``base_day`` with the
+    messages of the days since applied.
+
+    Only the partition of ``as_of`` is replaced in ``out_dir``. Unreadable
+    messages and updates for unknown product codes go to side tables.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("msg_ts") / 86400).cast("int"))
+    news = read_table(spark, root, "label_messages").where((day > F.lit(base_day)) & (day <= F.lit(as_of)))
+    _write_quarantine(spark, messages.label_quarantine(news), "goods_label_refresh_quarantine")
+    records = messages.extract_labels(news, keep=["msg_ts", "kafka_partition", "msg_offset", "topic"])
+    base = _labels(spark, root).where(F.col("the_date_cd") == tagging.date_cd(base_day))
+    rows, unknown = metrics.refreshed(base, metrics.latest_updates(records))
+    unknown.write.parquet(run_dir(spark, "goods_label_refresh_unknown"))
+    path = f"{out_dir or run_dir(spark, 'goods_label')}/the_date_cd={tagging.date_cd(as_of)}"
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).withColumn("the_date_cd", F.lit(tagging.date_cd(as_of)))
+
+
 def rule_catalog_join(spark: SparkSession, root: str, tag_id: int | None = 101) -> DataFrame:
     """A tag's rules with its business unit, in priority order."""
     return segments.rule_catalog(read_table(spark, root, "compute_rule"), read_table(spark, root, "tags_info"), tag_id)
@@ -235,6 +283,13 @@ def segment_sizes(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Dat
     return segments.segment_sizes(_tiers(spark, root, as_of), read_table(spark, root, "compute_rule"))
 
 
+def tag_tier_performance(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Products, 30-day sales and stock of every rule's exclusive tier."""
+    day = _labels(spark, root).where(F.col("the_date_cd") == tagging.date_cd(as_of))
+    return segments.tier_performance(_tiers(spark, root, as_of), day, read_table(spark, root, "compute_rule"),
+                                     read_table(spark, root, "tags_info"))
+
+
 def segment_pack(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Exclusive members of each rule packed as 4096-byte bitmaps per bucket."""
     packed = segments.pack_segments(_tiers(spark, root, as_of))
@@ -317,6 +372,20 @@ SNAPSHOT_SCHEMA = (
 )
 
 
+def tag_segment_history(
+    spark: SparkSession, root: str, start_day: dt.date = dt.date(2026, 3, 25), end_day: dt.date = AS_OF,
+    index_path: str | None = None,
+) -> DataFrame:
+    """Daily member count of every rule, from the snapshot documents that are
+    built for each day of the range."""
+    index = index_path or run_dir(spark, "tag_snapshots")
+    days = [start_day + dt.timedelta(days=i) for i in range((end_day - start_day).days + 1)]
+    for day in days:
+        tag_snapshot_build(spark, root, day, index)
+    stored = FolderIndex(index).read(spark, SNAPSHOT_SCHEMA) if days else spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    return segments.snapshot_counts(stored.where(F.col("create_date").between(start_day.isoformat(), end_day.isoformat())))
+
+
 # --- staged rows, paths and files -----------------------------------------
 
 def import_rows_conform(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
