@@ -97,6 +97,13 @@ def operation_band_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def _in_days(start: dt.date, end: dt.date):
+    """Whether gmt_create falls on a UTC day of the closed range. Bare
+    timestamps are compared, so that the scan can skip other days' files."""
+    midnight = lambda day: F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+    return (F.col("gmt_create") >= midnight(start)) & (F.col("gmt_create") < midnight(end + dt.timedelta(days=1)))
+
+
 def _date_list(start: dt.date, end: dt.date):
     if start > end:
         return F.array().cast("array<date>")
@@ -112,6 +119,8 @@ def operation_daily_stats(
     The range defaults to the first and last day present; only that one-row
     range probe reaches the driver.
     """
+    if start_date is not None and end_date is not None:
+        log = log.where(_in_days(start_date, end_date))
     rows = log.where(F.col("gmt_create").isNotNull()).select(
         utc_day("gmt_create").alias("day"),
         default_operation().alias("operation"),
@@ -147,9 +156,8 @@ def user_daily_calendar(log: DataFrame, as_of: dt.date, n_days: int = 7) -> Data
     start = as_of - dt.timedelta(days=n_days - 1)
     days = _date_list(start, as_of) if n_days > 0 else F.array().cast("array<date>")
     counts = (
-        log.where(F.col("user_id").isNotNull() & F.col("gmt_create").isNotNull())
+        log.where(F.col("user_id").isNotNull() & _in_days(start, as_of))
         .select("user_id", utc_day("gmt_create").alias("day"))
-        .where(F.col("day").between(F.lit(start), F.lit(as_of)))
         .groupBy("user_id", "day")
         .agg(F.count(F.lit(1)).alias("calls"))
     )

@@ -48,22 +48,23 @@ def running_totals(
     form their own group.
     """
     lo, width = _block_width(df, order[0], block_rows)
-    base = df.withColumn("_block", F.floor((F.col(order[0]) - F.lit(lo)) / F.lit(width)))
+    # A struct is never null, so the join and the window can use the same plain
+    # keys and with them the same partitioning.
+    base = df.withColumn("_block", F.floor((F.col(order[0]) - F.lit(lo)) / F.lit(width))).withColumn("_key", F.struct(*keys))
     for name, value in sums.items():
         base = base.withColumn(f"_v_{name}", F.coalesce(value.cast("bigint"), F.lit(0)))
 
-    part_keys = ["_block", *keys]
+    part_keys = ["_block", "_key"]
     per_block = base.groupBy(*part_keys).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(f"_v_{s}").alias(f"_s_{s}") for s in sums]
     )
-    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.select(
-        *[F.col(k).alias(f"_o_{k}") for k in part_keys],
+        *part_keys,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.coalesce(F.sum(f"_s_{s}").over(before), F.lit(0)).alias(f"_off_{s}") for s in sums],
     )
-    cond = [base[k].eqNullSafe(offsets[f"_o_{k}"]) for k in part_keys]
-    joined = base.join(offsets, cond, "inner")
+    joined = base.join(offsets, part_keys)
     upto = Window.partitionBy(*part_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = joined.withColumn(count_name, F.col("_off_n") + F.count(F.lit(1)).over(upto))
     for s in sums:

@@ -9,9 +9,11 @@ the committed offsets and state instead of starting over.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.logcols import (
     BAND_MISSING_TIME,
@@ -25,7 +27,7 @@ from logloom.functions.logcols import (
 from logloom.operators.messages import quarantine, unpack_log_messages
 from logloom.sinks import table
 from logloom.sinks.index import FolderIndex
-from logloom.streaming.runner import run_to_end
+from logloom.streaming.runner import run_to_end, start
 
 log = logging.getLogger("logloom.stream_stats")
 
@@ -45,6 +47,28 @@ def _operation_aggregate(messages: DataFrame) -> DataFrame:
     )
 
 
+def operation_statistics(totals: DataFrame) -> DataFrame:
+    """Visits and half-even mean from the running totals of an operation."""
+    return totals.select("operation", "sum_count", half_even_mean("_total", "sum_count").alias("avg_time"))
+
+
+def statistics_messages(totals: DataFrame) -> DataFrame:
+    """Running totals as JSON messages ``{f0: operation, f1: count, f2: mean}``
+    keyed by operation."""
+    return operation_statistics(totals).select(
+        F.col("operation").alias("key"),
+        F.to_json(F.struct(F.col("operation").alias("f0"), F.col("sum_count").alias("f1"), F.col("avg_time").alias("f2"))).alias("value"))
+
+
+def stats_to(messages: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], as_messages: bool = False,
+             available_now: bool = False) -> StreamingQuery:
+    """Send the changed statistics of every micro-batch to ``sink``: a topic
+    (``as_messages``) or a database table."""
+    shape = statistics_messages if as_messages else operation_statistics
+    return start(_operation_aggregate(messages), checkpoint, output_mode="update",
+                 sink=lambda batch, batch_id: sink(shape(batch), batch_id), available_now=available_now)
+
+
 def stats_upsert(spark: SparkSession, messages: DataFrame, out: str) -> DataFrame:
     """Visits and half-even mean per operation, upserted into a statistics
     table after every micro-batch; ``version`` starts at 1 and grows by one
@@ -77,19 +101,13 @@ def stats_upsert(spark: SparkSession, messages: DataFrame, out: str) -> DataFram
 
 
 def stats_publish(spark: SparkSession, messages: DataFrame, out: str) -> DataFrame:
-    """Publish each micro-batch's changed statistics as JSON messages
-    ``{f0: operation, f1: count, f2: mean}`` keyed by operation, and return
-    the last message per operation."""
+    """Publish each micro-batch's changed statistics as JSON messages and
+    return the last message per operation."""
     quarantine_stream(messages, out)
     topic = f"{out}/topic"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        msgs = batch.select(
-            F.col("operation").alias("key"),
-            F.to_json(F.struct(F.col("operation").alias("f0"), F.col("sum_count").alias("f1"),
-                               half_even_mean("_total", "sum_count").alias("f2"))).alias("value"),
-        )
-        msgs.write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
+        statistics_messages(batch).write.mode("overwrite").parquet(f"{topic}/batch_id={batch_id}")
 
     run_to_end(_operation_aggregate(messages), f"{out}/checkpoint", output_mode="update", sink=publish)
     return published_messages(spark, topic)
