@@ -237,20 +237,10 @@ def unpack_segments(packed: DataFrame, keys: list[str] | None = None) -> DataFra
     )
 
 
-def segment_set(segments: DataFrame, rule_id: int) -> DataFrame:
-    return segments.where(F.col("rule_id") == F.lit(rule_id)).select("goods_id")
-
-
-def segment_union(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.union(b).distinct()
-
-
-def segment_intersect(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.join(b, "goods_id", "left_semi").distinct()
-
-
-def segment_except(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.join(b, "goods_id", "left_anti").distinct()
+def segment_pair(segments: DataFrame, rule_a: int, rule_b: int) -> DataFrame:
+    """Products of two rules with a flag for each, from a single pass."""
+    return segments.where(F.col("rule_id").isin(rule_a, rule_b)).groupBy("goods_id").agg(
+        F.bool_or(F.col("rule_id") == rule_a).alias("in_a"), F.bool_or(F.col("rule_id") == rule_b).alias("in_b"))
 
 
 def overlap_matrix(segments: DataFrame) -> DataFrame:

@@ -305,22 +305,22 @@ def segment_unpack(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
 
 def _pair(spark, root, as_of, rule_a, rule_b):
     segs = _segments(spark, root, [tagging.date_cd(as_of)], [rule_a, rule_b])
-    return segments.segment_set(segs, rule_a), segments.segment_set(segs, rule_b)
+    return segments.segment_pair(segs, rule_a, rule_b)
 
 
 def segment_union(spark: SparkSession, root: str, as_of: dt.date = AS_OF, rule_a: int = 1001, rule_b: int = 1002) -> DataFrame:
     """Products in either of two rule segments."""
-    return segments.segment_union(*_pair(spark, root, as_of, rule_a, rule_b))
+    return _pair(spark, root, as_of, rule_a, rule_b).select("goods_id")
 
 
 def segment_intersect(spark: SparkSession, root: str, as_of: dt.date = AS_OF, rule_a: int = 1001, rule_b: int = 1002) -> DataFrame:
     """Products in both of two rule segments."""
-    return segments.segment_intersect(*_pair(spark, root, as_of, rule_a, rule_b))
+    return _pair(spark, root, as_of, rule_a, rule_b).where("in_a AND in_b").select("goods_id")
 
 
 def segment_except(spark: SparkSession, root: str, as_of: dt.date = AS_OF, rule_a: int = 1001, rule_b: int = 1002) -> DataFrame:
     """Products in the first rule segment but not the second."""
-    return segments.segment_except(*_pair(spark, root, as_of, rule_a, rule_b))
+    return _pair(spark, root, as_of, rule_a, rule_b).where("in_a AND NOT in_b").select("goods_id")
 
 
 def tag_overlap_matrix(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:

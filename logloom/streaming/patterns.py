@@ -6,6 +6,10 @@ watermark has passed its deadline (start + bound), because from then on no
 row that could change the decision can still arrive. Decided starts are
 emitted once and are final. The state timeout is the earliest pending
 deadline, so quiet keys are decided when the watermark moves on.
+
+A busy key is split by time, into buckets as wide as the bound. Every row goes
+to its own bucket, where it may start a pattern, and to the one before, where
+it may only end one.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 ORDER_OUTPUT = "create_seq BIGINT, user_id STRING, status STRING, start_ts TIMESTAMP, end_ts TIMESTAMP, pay_seq BIGINT"
@@ -25,6 +30,12 @@ def _us(ts: pd.Series) -> pd.Series:
     return (pd.to_datetime(ts, utc=True) - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)
 
 
+def _in_buckets(rows: DataFrame, width: int, ts: str) -> DataFrame:
+    """Each row in the time bucket of column ``ts`` and in the bucket before."""
+    own = F.floor((F.col(ts) - F.pmod(F.col(ts), F.lit(width))) / F.lit(width))
+    return rows.withColumn("bucket", F.explode(F.array(own, own - 1)))
+
+
 def _buffer(state, rows: Iterator[pd.DataFrame], cols: list[str]) -> pd.DataFrame:
     frames = [pdf for pdf in rows]
     if state.exists:
@@ -43,7 +54,7 @@ def order_timeouts(events: DataFrame, within: dt.timedelta = dt.timedelta(second
         "user_id", "seq", "event_type", "ts", "unix_micros(ts) AS ts_us")
 
     def step(key, rows, state):
-        user = key[0]
+        user, bucket = key
         wm_us = state.getCurrentWatermarkMs() * 1000
         new = [pdf[["seq", "event_type", "ts_us"]].rename(columns={"event_type": "kinds", "seq": "seqs", "ts_us": "ts"})
                for pdf in rows]
@@ -53,7 +64,7 @@ def order_timeouts(events: DataFrame, within: dt.timedelta = dt.timedelta(second
         pending_first = None
         kinds, ts, seqs = buf["kinds"].tolist(), buf["ts"].tolist(), buf["seqs"].tolist()
         for i, k in enumerate(kinds):
-            if k != first:
+            if k != first or ts[i] // width != bucket:
                 continue
             deadline = ts[i] + width
             if deadline > wm_us:
@@ -72,7 +83,8 @@ def order_timeouts(events: DataFrame, within: dt.timedelta = dt.timedelta(second
         kept = buf[buf["ts"] >= keep_from] if len(buf) else buf
         if pending_first is not None and len(kept):
             state.update((kept["seqs"].tolist(), kept["kinds"].tolist(), kept["ts"].tolist()))
-            deadlines = [ts[i] + width for i, k in enumerate(kinds) if k == first and ts[i] + width > wm_us]
+            deadlines = [ts[i] + width for i, k in enumerate(kinds)
+                         if k == first and ts[i] // width == bucket and ts[i] + width > wm_us]
             state.setTimeoutTimestamp(max(min(deadlines) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         elif len(kept):
             state.update((kept["seqs"].tolist(), kept["kinds"].tolist(), kept["ts"].tolist()))
@@ -86,7 +98,7 @@ def order_timeouts(events: DataFrame, within: dt.timedelta = dt.timedelta(second
             pdf["pay_seq"] = pdf["pay_seq"].astype("Int64")
             yield pdf
 
-    return prepared.groupBy("user_id").applyInPandasWithState(
+    return _in_buckets(prepared, width, "ts_us").groupBy("user_id", "bucket").applyInPandasWithState(
         step, ORDER_OUTPUT, ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
@@ -114,16 +126,16 @@ def latency_sequences(records: DataFrame, within: dt.timedelta = dt.timedelta(mi
                 .selectExpr("user_id", "id", "gmt_create", "unix_micros(gmt_create) AS ts", "time"))
 
     def step(key, rows, state):
-        user = key[0]
+        user, bucket = key
         wm_us = state.getCurrentWatermarkMs() * 1000
         new = []
         for pdf in rows:
             p = pdf[["id", "ts", "time"]].rename(columns={"id": "ids", "time": "times"}).copy()
-            p["done"] = False
+            p["done"] = p["ts"] // width != bucket
             new.append(p)
         buf = _buffer(state, iter(new), ["ids", "ts", "times", "done"])
-        buf = buf.drop_duplicates("ids").sort_values(["ts", "ids"], kind="mergesort").reset_index(drop=True)
-        ids, ts, times, done = buf["ids"].tolist(), buf["ts"].tolist(), buf["times"].tolist(), buf["done"].tolist()
+        buf = buf[~buf.duplicated("ids") | buf["ids"].isna()].sort_values(["ts", "ids"], kind="mergesort").reset_index(drop=True)
+        ids, ts, times, done = [None if pd.isna(i) else int(i) for i in buf["ids"]], buf["ts"].tolist(), buf["times"].tolist(), buf["done"].tolist()
         times = [None if (t is None or pd.isna(t)) else int(t) for t in times]
         out = []
         for i in range(len(ids)):
@@ -133,12 +145,12 @@ def latency_sequences(records: DataFrame, within: dt.timedelta = dt.timedelta(mi
             j, found = i, []
             for test in STAGES:
                 j += 1
-                while j < len(ids) and not test(times[j]):
+                while j < len(ids) and ts[j] < ts[i] + width and not test(times[j]):
                     j += 1
-                if j >= len(ids):
+                if j >= len(ids) or ts[j] >= ts[i] + width:
                     break
                 found.append(j)
-            if len(found) == 4 and ts[found[-1]] < ts[i] + width:
+            if len(found) == len(STAGES):
                 out.append((ids[i], user, *[ids[f] for f in found], ts[i], ts[found[-1]]))
         pending = [ts[i] for i in range(len(ids)) if not done[i]]
         keep_from = min(pending) if pending else wm_us
@@ -156,7 +168,7 @@ def latency_sequences(records: DataFrame, within: dt.timedelta = dt.timedelta(mi
                 pdf[c] = pd.to_datetime(pdf[c], unit="us", utc=True)
             yield pdf
 
-    return prepared.groupBy("user_id").applyInPandasWithState(
+    return _in_buckets(prepared, width, "ts").groupBy("user_id", "bucket").applyInPandasWithState(
         step, SEQUENCE_OUTPUT, SEQUENCE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
