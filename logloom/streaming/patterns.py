@@ -7,9 +7,10 @@ row that could change the decision can still arrive. Decided starts are
 emitted once and are final. The state timeout is the earliest pending
 deadline, so quiet keys are decided when the watermark moves on.
 
-A busy key is split by time, into buckets as wide as the bound. Every row goes
-to its own bucket, where it may start a pattern, and to the one before, where
-it may only end one.
+A busy key is split by time, into buckets of a length that the caller sets; by
+default they are so long that only years are apart. Every row goes to its own bucket, where it may start a pattern. Rows
+within the bound of the bucket's start also go to the one before, where they
+may only end a pattern.
 """
 
 from __future__ import annotations
@@ -30,10 +31,17 @@ def _us(ts: pd.Series) -> pd.Series:
     return (pd.to_datetime(ts, utc=True) - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)
 
 
-def _in_buckets(rows: DataFrame, width: int, ts: str) -> DataFrame:
-    """Each row in the time bucket of column ``ts`` and in the bucket before."""
-    own = F.floor((F.col(ts) - F.pmod(F.col(ts), F.lit(width))) / F.lit(width))
-    return rows.withColumn("bucket", F.explode(F.array(own, own - 1)))
+# Each bucket of a key costs one call of the state function. Shorter buckets
+# spread a very busy key further, at the price of more calls for all others.
+BUCKET = dt.timedelta(days=365)
+
+
+def _in_buckets(rows: DataFrame, width: int, size: int, ts: str) -> DataFrame:
+    """Each row in the time bucket (its start) of column ``ts`` and, where a
+    pattern of ``width`` from the bucket before can reach it, in that one too."""
+    past = F.pmod(F.col(ts), F.lit(size))
+    own = F.col(ts) - past
+    return rows.withColumn("bucket", F.explode(F.when(past < width, F.array(own, own - size)).otherwise(F.array(own))))
 
 
 def _buffer(state, rows: Iterator[pd.DataFrame], cols: list[str]) -> pd.DataFrame:
@@ -47,14 +55,16 @@ def _buffer(state, rows: Iterator[pd.DataFrame], cols: list[str]) -> pd.DataFram
 
 
 def order_timeouts(events: DataFrame, within: dt.timedelta = dt.timedelta(seconds=1),
-                   delay: str = "20 minutes", first: str = "create", second: str = "pay") -> DataFrame:
+                   delay: str = "20 minutes", first: str = "create", second: str = "pay",
+                   bucket: dt.timedelta = BUCKET) -> DataFrame:
     """Streaming form of ``patterns.match_next`` with a watermark ``delay``."""
     width = int(within / dt.timedelta(microseconds=1))
+    size = max(width, int(bucket / dt.timedelta(microseconds=1)))
     prepared = events.withWatermark("ts", delay).selectExpr(
         "user_id", "seq", "event_type", "ts", "unix_micros(ts) AS ts_us")
 
     def step(key, rows, state):
-        user, bucket = key
+        user, start = key
         wm_us = state.getCurrentWatermarkMs() * 1000
         new = [pdf[["seq", "event_type", "ts_us"]].rename(columns={"event_type": "kinds", "seq": "seqs", "ts_us": "ts"})
                for pdf in rows]
@@ -64,7 +74,7 @@ def order_timeouts(events: DataFrame, within: dt.timedelta = dt.timedelta(second
         pending_first = None
         kinds, ts, seqs = buf["kinds"].tolist(), buf["ts"].tolist(), buf["seqs"].tolist()
         for i, k in enumerate(kinds):
-            if k != first or ts[i] // width != bucket:
+            if k != first or ts[i] - ts[i] % size != start:
                 continue
             deadline = ts[i] + width
             if deadline > wm_us:
@@ -84,7 +94,7 @@ def order_timeouts(events: DataFrame, within: dt.timedelta = dt.timedelta(second
         if pending_first is not None and len(kept):
             state.update((kept["seqs"].tolist(), kept["kinds"].tolist(), kept["ts"].tolist()))
             deadlines = [ts[i] + width for i, k in enumerate(kinds)
-                         if k == first and ts[i] // width == bucket and ts[i] + width > wm_us]
+                         if k == first and ts[i] - ts[i] % size == start and ts[i] + width > wm_us]
             state.setTimeoutTimestamp(max(min(deadlines) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         elif len(kept):
             state.update((kept["seqs"].tolist(), kept["kinds"].tolist(), kept["ts"].tolist()))
@@ -98,7 +108,7 @@ def order_timeouts(events: DataFrame, within: dt.timedelta = dt.timedelta(second
             pdf["pay_seq"] = pdf["pay_seq"].astype("Int64")
             yield pdf
 
-    return _in_buckets(prepared, width, "ts_us").groupBy("user_id", "bucket").applyInPandasWithState(
+    return _in_buckets(prepared, width, size, "ts_us").groupBy("user_id", "bucket").applyInPandasWithState(
         step, ORDER_OUTPUT, ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
@@ -118,20 +128,21 @@ STAGES = [
 
 
 def latency_sequences(records: DataFrame, within: dt.timedelta = dt.timedelta(minutes=10),
-                      delay: str = "3 hours") -> DataFrame:
+                      delay: str = "3 hours", bucket: dt.timedelta = BUCKET) -> DataFrame:
     """Streaming form of ``patterns.match_sequence`` over access-log records."""
     width = int(within / dt.timedelta(microseconds=1))
+    size = max(width, int(bucket / dt.timedelta(microseconds=1)))
     prepared = (records.where("user_id IS NOT NULL AND gmt_create IS NOT NULL")
                 .withWatermark("gmt_create", delay)
                 .selectExpr("user_id", "id", "gmt_create", "unix_micros(gmt_create) AS ts", "time"))
 
     def step(key, rows, state):
-        user, bucket = key
+        user, start = key
         wm_us = state.getCurrentWatermarkMs() * 1000
         new = []
         for pdf in rows:
             p = pdf[["id", "ts", "time"]].rename(columns={"id": "ids", "time": "times"}).copy()
-            p["done"] = p["ts"] // width != bucket
+            p["done"] = p["ts"] - p["ts"] % size != start
             new.append(p)
         buf = _buffer(state, iter(new), ["ids", "ts", "times", "done"])
         buf = buf[~buf.duplicated("ids") | buf["ids"].isna()].sort_values(["ts", "ids"], kind="mergesort").reset_index(drop=True)
@@ -168,24 +179,24 @@ def latency_sequences(records: DataFrame, within: dt.timedelta = dt.timedelta(mi
                 pdf[c] = pd.to_datetime(pdf[c], unit="us", utc=True)
             yield pdf
 
-    return _in_buckets(prepared, width, "ts").groupBy("user_id", "bucket").applyInPandasWithState(
+    return _in_buckets(prepared, width, size, "ts").groupBy("user_id", "bucket").applyInPandasWithState(
         step, SEQUENCE_OUTPUT, SEQUENCE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def run_order_timeouts(spark, events: DataFrame, out: str, within: dt.timedelta = dt.timedelta(seconds=1),
-                       delay: str = "20 minutes") -> DataFrame:
+                       delay: str = "20 minutes", bucket: dt.timedelta = BUCKET) -> DataFrame:
     """Run the create-then-pay stream into files and return every decided
     create (successes and timeouts in one output, with a status column)."""
     from logloom.streaming.runner import run_to_end
 
-    run_to_end(order_timeouts(events, within, delay), f"{out}/checkpoint", path=f"{out}/rows")
+    run_to_end(order_timeouts(events, within, delay, bucket=bucket), f"{out}/checkpoint", path=f"{out}/rows")
     return spark.read.schema(ORDER_OUTPUT).parquet(f"{out}/rows")
 
 
 def run_latency_sequences(spark, records: DataFrame, out: str, within: dt.timedelta = dt.timedelta(minutes=10),
-                          delay: str = "3 hours") -> DataFrame:
+                          delay: str = "3 hours", bucket: dt.timedelta = BUCKET) -> DataFrame:
     """Run the latency sequence stream into files and return every match."""
     from logloom.streaming.runner import run_to_end
 
-    run_to_end(latency_sequences(records, within, delay), f"{out}/checkpoint", path=f"{out}/rows")
+    run_to_end(latency_sequences(records, within, delay, bucket), f"{out}/checkpoint", path=f"{out}/rows")
     return spark.read.schema(SEQUENCE_OUTPUT).parquet(f"{out}/rows")

@@ -33,7 +33,7 @@ def test_order_stream_equals_batch(spark, sf001):
     stream = _landed(spark, events.withColumn("_s", F.unix_seconds("ts").cast("double")),
                      lambda i: (10**12 + i, "end", "other", end + dt.timedelta(days=i)))
     within = dt.timedelta(minutes=30)
-    got = streams.run_order_timeouts(spark, stream, run_dir(spark, "test-orders"), within, "2 days")
+    got = streams.run_order_timeouts(spark, stream, run_dir(spark, "test-orders"), within, "2 days", dt.timedelta(days=1))
     expected = patterns.match_next(events, within)
     assert expected.where("status = 'success'").count() > 0
     assert _same(got, expected)
@@ -46,7 +46,7 @@ def test_sequence_stream_equals_batch(spark, sf001):
     stream = _landed(spark, log.withColumn("_s", F.unix_seconds("gmt_create").cast("double")),
                      lambda i: (10**12 + i, -1, 1, end + dt.timedelta(days=9 * i)))
     within = dt.timedelta(hours=48)
-    got = streams.run_latency_sequences(spark, stream, run_dir(spark, "test-sequences"), within, "3 hours")
+    got = streams.run_latency_sequences(spark, stream, run_dir(spark, "test-sequences"), within, "3 hours", dt.timedelta(days=1))
     expected = jobs.latency_sequence_match(spark, sf001, within)
     assert expected.count() > 0
     assert _same(got, expected)
