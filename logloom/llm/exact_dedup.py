@@ -9,7 +9,7 @@ are appended. A batch that is added again after a failure appends nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.common import SPACES, by_ids, corpus_table, kept, text_of
@@ -41,6 +41,11 @@ class DigestIndex:
         return self.spark.read.schema(INDEX_COLUMNS).parquet(self.path)
 
 
+def digest_of(docs: DataFrame) -> Column:
+    """SHA-256 of the text with each run of ASCII white space as one space."""
+    return F.sha2(F.regexp_replace(text_of(docs), SPACES + "+", " "), 256)
+
+
 def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add ``docs`` (doc_id, text) to ``index``; say which rows stay.
 
@@ -51,9 +56,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     that stays), group_size (equal texts in this batch), kept and text_sha256.
     An empty input gives no rows. Other columns of ``docs`` are ignored.
     """
-    text = F.regexp_replace(text_of(docs), SPACES + "+", " ")
-    batch = kept(docs.select(docs["doc_id"].cast("long").alias("doc_id"),
-                             F.sha2(text, 256).alias("text_sha256")), "digests")
+    batch = kept(docs.select(docs["doc_id"].cast("long").alias("doc_id"), digest_of(docs).alias("text_sha256")), "digests")
     groups = kept(batch.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"),
                                                    F.count(F.lit(1)).alias("group_size")), "digest-groups")
     index.add(groups)
@@ -69,6 +72,19 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one row left of each group of equal texts."""
-    found = deduplicate(docs, DigestIndex(spark, run_dir(spark, "digest-index")))
-    return by_ids(docs, kept(found.where(~F.col("kept")).select("doc_id"), "exact-copies"), "left_anti")
+    """The rows of ``docs`` with one row left of each group of equal texts.
+
+    Ids tell the rows apart. Where an id is missing or stands for several
+    rows, the text decides, so a repeated row goes and other texts stay.
+    """
+    found = kept(deduplicate(docs, DigestIndex(spark, run_dir(spark, "digest-index"))), "exact-rows")
+    shared = kept(found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 AND doc_id IS NOT NULL")
+                  .select("doc_id"), "shared-ids")
+    gone = found.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").unionByName(shared)
+    clear = by_ids(docs.where(docs["doc_id"].isNotNull()), kept(gone, "exact-copies"), "left_anti")
+
+    unclear = docs.where(docs["doc_id"].isNull()).unionByName(by_ids(docs, shared, "left_semi"))
+    rows = unclear.select(F.struct("*").alias("doc"), digest_of(unclear).alias("text_sha256"))
+    stays = found.where("doc_id <=> keep_id").select(F.col("text_sha256").alias("sha"), "keep_id").distinct()
+    same = (F.col("text_sha256") == F.col("sha")) & F.col("doc.doc_id").eqNullSafe(F.col("keep_id"))
+    return clear.unionByName(rows.join(stays, same, "left_semi").dropDuplicates(["text_sha256"]).select("doc.*"))

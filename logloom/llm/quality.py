@@ -112,6 +112,14 @@ def fit(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0
     return F.expr(f"1 / (1 + exp(-({total})))")
 
 
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == 0, F.lit(False))
+
+
+def _known(labels: DataFrame) -> DataFrame:
+    return labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
+
+
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every row of ``docs``: doc_id, held_out, score and predicted.
 
@@ -120,10 +128,8 @@ def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     unknown documents teach nothing. Null and empty texts are scored too, by
     statistics that are all 0. Rows stay as they are, repeated ones included.
     """
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == 0, F.lit(False))
-    rows = kept(measure(docs).withColumn("held_out", held_out), "text-statistics")
-    known = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
-    score = fit(kept(rows.where(~F.col("held_out")).join(known, "doc_id"), "labelled-statistics"))
+    rows = kept(measure(docs).withColumn("held_out", _held_out()), "text-statistics")
+    score = fit(kept(rows.where(~F.col("held_out")).join(_known(labels), "doc_id"), "labelled-statistics"))
     return rows.select("doc_id", "held_out", score.alias("score")).withColumn(
         "predicted", (F.col("score") >= KEEP_FROM).cast("int"))
 
@@ -134,6 +140,18 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the classifier doesn't reject."""
-    rejected = kept(scored(docs, labels).where("predicted = 0").select("doc_id"), "rejected")
-    return by_ids(docs, rejected, "left_anti")
+    """The rows of ``docs`` that the classifier doesn't reject.
+
+    Learns as ``scored`` does, then judges each row by its own text while it
+    passes by, so rows without an id or with a repeated one are no exception.
+    """
+    known = kept(_known(labels), "known-labels")
+    taught = measure(by_ids(docs.where(~_held_out()), known.select("doc_id").distinct(), "left_semi"))
+    score = fit(kept(taught.join(known, "doc_id"), "labelled-statistics"))
+
+    def statistics(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([text_statistics(t) for t in texts], columns=STATISTICS, dtype="float64")
+
+    measured = F.pandas_udf(statistics, ", ".join(f"{c} DOUBLE" for c in STATISTICS))(text_of(docs))
+    return (docs.select(F.struct("*").alias("doc"), measured.alias("statistics")).select("doc", "statistics.*")
+            .where(score >= KEEP_FROM).select("doc.*"))
