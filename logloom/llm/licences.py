@@ -1,20 +1,26 @@
 """Licence scan: passages compared with licence templates.
 
-Each line of a document, and the document as a whole, is a passage. Passages
-and templates are lower-cased words without punctuation; their likeness is
-the Dice coefficient over the sets of word bigrams. A pair can only reach the
-wanted coefficient if the two set sizes are close, so size bounds drop most
-passages before any bigram is compared, and most templates for the rest.
+Templates are short notices and complete licence texts. Texts and templates
+are lower-cased words without punctuation or line breaks; the likeness of a
+passage and a template is the Dice coefficient over their sets of word
+bigrams. A passage can stand anywhere in a document. The likest one begins and
+ends with a bigram of the template, so only such places are tried. Documents
+that lack the rare bigrams of all templates are passed over before that.
 """
 
 from __future__ import annotations
 
+import math
 import re
+import zlib
+from collections.abc import Callable
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.common import corpus_table, kept, text_of
+from logloom.llm.quality import COMMON
 
 # Licence notices as they are commonly written: SPDX identifier and text.
 TEMPLATES = [
@@ -32,8 +38,17 @@ TEMPLATES = [
                 "General Public License as published by the Free Software Foundation, either version 3 of the License, "
                 "or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the License, "
+                "or (at your option) any later version."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
@@ -44,48 +59,119 @@ TEMPLATES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 ]
 
+NOTICE = 100  # bigrams up to which a template is short enough to measure every passage
+STRAY = 3  # a passage doesn't begin or end with a run of template bigrams before a gap of over so many times its length
+
 
-def word_bigrams(text: str) -> set[str]:
+def word_bigrams(text: str) -> list[str]:
     words = re.findall(r"[a-z0-9]+", text.lower())
-    return {f"{a} {b}" for a, b in zip(words, words[1:])}
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def complete_texts() -> list[tuple[str, str]]:
+    """The complete licence texts that come with the library: SPDX identifier and text."""
+    return [(p.stem, p.read_text()) for p in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))]
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
+
+
+def _pairs(text: Column) -> Column:
+    """The word bigrams of ``text`` in order."""
+    rest = lambda w, start: F.slice(w, start, F.greatest(F.size(w) - 1, F.lit(0)))
+    return _with(_words(text), lambda w: F.zip_with(rest(w, 1), rest(w, 2), lambda a, b: F.concat(a, F.lit(" "), b)))
+
+
+def _buckets(bigrams: list[str]) -> list[list[str]]:
+    """``bigrams`` by their CRC-32, so that a lookup needn't read them all."""
+    found = [[] for _ in bigrams]
+    for b in bigrams:
+        found[zlib.crc32(b.encode()) % len(found)].append(b)
+    return found
+
+
+def _runs(pairs: Column, buckets: Column) -> Column:
+    """Runs of neighbouring places in ``pairs`` that hold bigrams in ``buckets``:
+    first and last place, how many such places there are before the first and up
+    to the last, and whether a passage can open or close with it."""
+    held = lambda b: F.array_contains(F.get(buckets, (F.crc32(b.cast("binary")) % F.size(buckets)).cast("int")), b)
+    places = F.filter(F.sequence(F.lit(0), F.size(pairs) - 1), lambda i: _with(F.get(pairs, i), held))
+    edges = lambda p, step: F.filter(F.transform(p, lambda x, k: F.struct(x.alias("at"), k.alias("k"))), lambda x: F.coalesce(
+        F.get(p, x["k"] + step) != x["at"] + step, F.lit(True)))
+    runs = _with(places, lambda p: F.zip_with(edges(p, -1), edges(p, 1), lambda a, b: F.struct(
+        a["at"].alias("first"), b["at"].alias("last"), a["k"].alias("before"), (b["k"] + 1).alias("upto"))))
+    near = lambda gap, r: F.coalesce(gap <= STRAY * (r["last"] - r["first"] + 1), F.lit(True))
+    return _with(runs, lambda all_: F.transform(all_, lambda r, k: F.struct(
+        *(r[c].alias(c) for c in ("first", "last", "before", "upto")),
+        near(F.get(all_, k + 1)["first"] - r["last"] - 1, r).alias("opens"),
+        near(r["first"] - F.get(all_, k - 1)["last"] - 1, r).alias("closes"))))
+
+
+def _passages(least: float) -> Column:
+    """The passages of a document that are like a template, from the columns
+    that ``scan`` joins."""
+    pairs, bigrams = F.col("pairs"), F.col("bigrams")
+
+    def measured(a: Column, b: Column) -> Column:
+        part = F.slice(pairs, a["first"] + 1, b["last"] - a["first"] + 1)
+        return _with(part, lambda p: _with(F.size(F.array_intersect(p, bigrams)), lambda shared: F.struct(
+            shared.alias("shared"), (2.0 * shared / (F.size(F.array_distinct(p)) + F.size(bigrams))).alias("dice"),
+            (-F.col("template")).alias("place"), (-a["first"]).alias("before"), b["last"].alias("last"), F.col("licence").alias("licence"))))
+
+    def ends(runs: Column, a: Column, k: Column) -> Column:
+        possible = F.filter(F.slice(runs, k + 1, F.size(runs)), lambda b: (
+            (b["last"] - a["first"] + 1).between(F.col("needed"), F.col("longest"))
+            & (b["upto"] - a["before"] >= F.col("needed")) & ((a["first"] == b["first"]) | a["opens"] & b["closes"])))
+        # Complete texts have too many ends to measure them all: the likest by plain counts is.
+        likest = F.array_max(F.transform(possible, lambda b: F.struct(
+            ((b["upto"] - a["before"]) / (b["last"] - a["first"] + 1 + F.col("longest") * least / (2 - least))).alias("like"), b.alias("b"))))["b"]
+        return F.when(F.size(bigrams) <= NOTICE, possible).otherwise(F.array_compact(F.array(likest)))
+
+    return _with(_runs(pairs, F.col("buckets")), lambda runs: F.flatten(F.transform(
+        runs, lambda a, k: F.filter(F.transform(ends(runs, a, k), lambda b: measured(a, b)), lambda m: m["dice"] >= least))))
 
 
-def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
-    """The best template for each passage of ``docs`` that reaches ``least``.
+def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
+    """The licence passages of ``docs``: those that reach ``least`` with a template.
 
-    Returns doc_id, passage (0 for the whole text, else the line's number),
-    licence and dice. Null and empty texts have no passages; a passage of
-    fewer than two words has no bigrams and matches nothing. Equally good
-    templates are decided by their place in the list. Rows with the same
-    doc_id and text count as one.
+    ``templates`` are the notices and the complete texts unless given.
+    Returns a row per passage: doc_id, passage (number of the line it begins
+    in), licence and dice. Of passages that overlap, the one that shares most
+    bigrams with its template counts, then the likest, then the template's
+    place in the list. Null and empty texts have no passages. Rows with the
+    same doc_id and text count as one.
     """
-    sets = [(k, name, word_bigrams(text)) for k, (name, text) in enumerate(templates)]
-    # 2 * shared >= least * (m + n) with shared <= min(m, n) bounds m by n.
+    # 2 * shared >= least * (m + n) with shared <= min(m, n) bounds shared and n by m.
     low, high = least / (2 - least), (2 - least) / least
-    smallest, largest = min(len(s) for _, _, s in sets) * low, max(len(s) for _, _, s in sets) * high
+    rows, anchors = [], set()
+    for k, (name, text) in enumerate(TEMPLATES + complete_texts() if templates is None else templates):
+        ordered = word_bigrams(text)
+        bigrams = sorted(set(ordered), key=lambda b: (sum(w in COMMON for w in b.split()), -len(b), b))
+        needed = math.ceil(len(bigrams) * low - 1e-9)
+        rows.append((k, name, needed, int(len(ordered) * high), bigrams, _buckets(bigrams)))
+        # A passage lacks too few bigrams to do without all of these, the rarest ones.
+        anchors.update(bigrams[:len(bigrams) - needed + 1])
     table = F.broadcast(docs.sparkSession.createDataFrame(  # as long as the list of templates
-        [(k, name, len(s), b) for k, name, s in sets for b in sorted(s)],
-        "template INT, licence STRING, n_template INT, bigram STRING"))
+        rows, "template INT, licence STRING, needed INT, longest INT, bigrams ARRAY<STRING>, buckets ARRAY<ARRAY<STRING>>"))
 
     text = text_of(docs)
-    lines = docs.select("doc_id", F.posexplode(F.split(text, "\n", -1)).alias("line", "passage_text")).select(
-        "doc_id", (F.col("line") + 1).alias("passage"), "passage_text")
-    # No word of a template has over 20 letters or stands more than a few characters from the next.
-    whole = docs.where(F.length(text).between(4, int(largest * 60))).where(text.contains("\n")).select(
-        "doc_id", F.lit(0).alias("passage"), text.alias("passage_text"))
-    words = F.split(F.trim(F.regexp_replace(F.lower("passage_text"), "[^a-z0-9]+", " ")), " ")
-    pairs = F.array_distinct(F.zip_with(F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1),
-                                        lambda a, b: F.concat(a, F.lit(" "), b)))
-    found = (lines.unionByName(whole).where(F.length("passage_text") >= 3)
-             .withColumn("words", words).where(F.size("words") >= max(2, int(smallest) + 1))
-             .withColumn("pairs", pairs).withColumn("n", F.size("pairs")).where(F.col("n").between(smallest, largest))
-             .select("doc_id", "passage", "n", F.explode("pairs").alias("bigram"))
-             .join(table, "bigram").where((F.col("n_template") >= F.col("n") * low) & (F.col("n_template") <= F.col("n") * high))
-             .groupBy("doc_id", "passage", "n", "template", "licence", "n_template")
-             .agg(F.countDistinct("bigram").alias("shared"))
-             .withColumn("dice", 2.0 * F.col("shared") / (F.col("n") + F.col("n_template"))).where(F.col("dice") >= least))
-    best = F.max_by(F.struct("licence", "dice"), F.struct("dice", -F.col("template"))).alias("best")
-    return found.groupBy("doc_id", "passage").agg(best).select("doc_id", "passage", "best.licence", "best.dice")
+    some = docs.select("doc_id", text.alias("text"), _pairs(text).alias("pairs")).where(
+        F.arrays_overlap("pairs", F.split(F.lit(",".join(sorted(anchors))), ",")))
+    likely = some.join(table, (F.size("pairs") >= F.col("needed")) & (F.size(F.array_intersect("pairs", "bigrams")) >= F.col("needed")))
+    found = (likely.select("doc_id", "text", _passages(least).alias("found")).where(F.size("found") > 0)
+             .groupBy("doc_id", "text").agg(F.sort_array(F.flatten(F.collect_set("found")), asc=False).alias("found")))
+    apart = lambda m, other: (m["last"] < -other["before"]) | (other["last"] < -m["before"])
+    best = F.aggregate("found", F.slice("found", 1, 0), lambda taken, m: F.when(
+        F.forall(taken, lambda other: apart(m, other)), F.concat(taken, F.array(m))).otherwise(taken))
+    line_of_word = F.flatten(F.transform(F.split("text", "\n", -1), lambda line, i: F.transform(_words(line), lambda w: i + 1)))
+    return found.select("doc_id", line_of_word.alias("lines"), F.explode(best).alias("m")).select(
+        "doc_id", F.get("lines", -F.col("m.before")).alias("passage"), "m.licence", "m.dice")
 
 
 def licence_report(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -48,6 +49,23 @@ def test_licence_notices_are_found(spark):
     assert [(r.doc_id, r.passage, r.licence) for r in found.collect()] == [(3, 2, "MIT")]
 
 
+def test_licences_are_found_across_lines_and_inside_paragraphs(spark):
+    texts = dict(licences.complete_texts())
+    notices = {name: text for name, text in licences.TEMPLATES if text.startswith("This program is free")}
+    around = "Some words about the work of the day, for all who are there.\n" * 9
+    docs = [
+        "Copyright (c) 2020 A. Writer\n\n" + texts["MIT"],
+        around + textwrap.fill(notices["GPL-3.0"], 75) + "\n" + around,
+        "This project is released under the MIT License, see the LICENSE file.",
+        around + texts["GPL-3.0"] + around, around + texts["AGPL-3.0"],
+        "Released under the MIT License. " * 2 + around + "It is licensed under CC\nBY-SA 4.0.",
+    ]
+    found = sorted((r.doc_id, r.passage, r.licence) for r in licences.scan(documents(spark, docs)).collect())
+    assert found[1:3] == [(1, 10, "GPL-3.0"), (2, 1, "MIT")]
+    assert [(i, name) for i, _, name in found] == [
+        (0, "MIT"), (1, "GPL-3.0"), (2, "MIT"), (3, "GPL-3.0"), (4, "AGPL-3.0"), (5, "MIT"), (5, "MIT"), (5, "CC-BY-SA-4.0")]
+
+
 def test_quality_learns_rules_and_scores_odd_texts(spark):
     good, bad = [f"the day {i} is in a good text and it has words of sense" for i in range(60)], ["a$$ b%% c## d&&"] * 60
     docs = documents(spark, good + bad + [None, ""])
