@@ -4,7 +4,7 @@ A page is cut into blocks at the tags that start a new line. The first pass
 decides each block by its share of stop words, its length and its share of
 linked text. Short blocks such as headings and one-word paragraphs often
 can't be decided that way; in the second pass they take the label of the
-nearest decided block. Containers that never hold the article (navigation,
+nearest decided block; <article> and <main> are a hint there. Containers that never hold the article (navigation,
 forms, adverts, comments and the like) are left out before that.
 """
 
@@ -115,25 +115,26 @@ def decide(block: Block) -> bool | None:
         return False
     if len(words) < LONG_WORDS:
         return None
-    # Marked up as the article: tables and foreign text have few stop words, too.
-    return block.in_article or sum(w.strip(".,;:!?") in COMMON for w in words) >= STOP_SHARE * len(words)
+    if sum(w.strip(".,;:!?") in COMMON for w in words) >= STOP_SHARE * len(words):
+        return True
+    return None if block.in_article else False  # tables of an article have few stop words, too
 
 
 def main_text(page: str) -> str:
     """The article of ``page``: blocks joined by an empty line, "" if none."""
     found = blocks(page)
-    if any(b.in_article for b in found):
-        found = [b for b in found if b.in_article]
     labels = [decide(b) for b in found]
-    # Second pass: distance to, and label of, the nearest decided block on either side.
+    # Second pass: distance to, and label of, the nearest decided block on either
+    # side. Blocks in and outside of <article> and <main> don't decide each other.
     near: list[list[tuple[int, bool]]] = [[] for _ in found]
     for order in (range(len(found)), range(len(found) - 1, -1, -1)):
-        last = None
+        last: dict[bool, int] = {}
         for i in order:
+            side = found[i].in_article
             if labels[i] is not None:
-                last = i
-            elif last is not None:
-                near[i].append((abs(i - last), not labels[last]))
+                last[side] = i
+            elif side in last:
+                near[i].append((abs(i - last[side]), not labels[last[side]]))
     text = [b.text for b, label, sides in zip(found, labels, near)
             if (label if label is not None else not min(sides)[1] if sides else b.in_article)]
     return "\n\n".join(text)

@@ -25,6 +25,13 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert [r.n_chars for r in html_text.extract(rows).orderBy("page_id").collect()][:2] == [0, 0]
 
 
+def test_a_story_beside_an_article_card_is_kept():
+    page = f"<div><h1>Story</h1><p>{LONG}</p></div><article><h3>Next</h3><p>A card.</p></article>"
+    assert html_text.main_text(page).startswith(f"Story\n\n{LONG}")
+    codes = " ".join(f"x{i}" for i in range(30))
+    assert html_text.main_text(f"<article><p>{codes}</p></article><div><p>{codes}</p></div><article><p>{LONG}</p></article>") == f"{codes}\n\n{LONG}"
+
+
 def _base_spans(text):
     luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(d[::-1])) % 10 == 0
     digits = lambda m: re.sub("[^0-9]", "", m[0])
