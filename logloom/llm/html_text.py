@@ -5,7 +5,8 @@ decides each block by its share of stop words, its length and its share of
 linked text. Short blocks such as headings and one-word paragraphs often
 can't be decided that way; in the second pass they take the label of the
 nearest decided block; <article> and <main> are a hint there. Containers that never hold the article (navigation,
-forms, adverts, comments and the like) are left out before that.
+forms and the like) are left out before that. Those only named like adverts,
+comments or sidebars count where the rest of the page has no text.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ _BESIDE = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager sidebar aside widget related recommended "
     "footer cookie cookies consent gdpr notice alert newsletter subscribe subscription signup login share sharing social "
     "comment comments commentlist discussion respond reply replies disqus complementary contentinfo search toolbar".split())
+# Words that make such a name one of the page's layout, as in "has-sidebar" or "content-sidebar-wrap".
+_LAYOUT = frozenset("has no with without wrap wrapper layout content main page site".split())
 _WORD = re.compile(r"[a-z]+")
 
 LONG_WORDS = 25  # a block of so many words can be decided by its stop words
@@ -50,6 +53,7 @@ LINK_SHARE = 0.5
 @dataclass
 class Block:
     in_article: bool
+    beside: bool = False  # in a container named like those beside the article
     parts: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
     text: str = ""
@@ -57,7 +61,7 @@ class Block:
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of ``page`` outside of dropped containers, in order."""
-    found, stack = [Block(False)], []  # of (name, dropped, in article)
+    found, stack = [Block(False)], []  # of (name, dropped, in article, beside)
     links, at, end = 0, 0, len(page)
 
     def add(raw: str) -> None:
@@ -93,12 +97,15 @@ def blocks(page: str) -> list[Block]:
                             del stack[depth:]
                             break
                 elif not m[3].endswith("/"):
-                    _, dropped, in_article = stack[-1] if stack else ("", False, False)
-                    words = {w for g in _NAMED.findall(m[3]) for w in _WORD.findall("".join(g).lower())}
-                    beside = name in _DROPPED or name != "body" and not words.isdisjoint(_BESIDE)
-                    beside |= name == "header" and not in_article or bool(_HIDDEN.search(m[3]))
-                    stack.append((name, dropped or beside, in_article or name in ("article", "main")))
-            found.append(Block(bool(stack) and stack[-1][2]))
+                    _, dropped, in_article, beside = stack[-1] if stack else ("", False, False, False)
+                    dropped |= name in _DROPPED or name == "header" and not in_article or bool(_HIDDEN.search(m[3]))
+                    article = name in ("article", "main")
+                    names = [set(_WORD.findall(n)) for g in _NAMED.findall(m[3]) for n in "".join(g).lower().split()]
+                    named = name != "body" and any(n & _BESIDE and not n & _LAYOUT for n in names)
+                    # An article isn't beside itself, whatever the containers around it are called.
+                    beside = named or beside and (in_article or not article)
+                    stack.append((name, dropped, in_article or article, beside))
+            found.append(Block(*stack[-1][2:]) if stack else Block(False))
     out = []
     for b in found:
         b.text = " ".join(html.unescape("".join(b.parts)).split())
@@ -122,8 +129,12 @@ def decide(block: Block) -> bool | None:
 
 def main_text(page: str) -> str:
     """The article of ``page``: blocks joined by an empty line, "" if none."""
-    found = blocks(page)
+    every = blocks(page)
+    found = [b for b in every if not b.beside]
     labels = [decide(b) for b in found]
+    if True not in labels and any(b.beside and decide(b) for b in every):
+        # The only text stands in containers with such names.
+        found, labels = every, [decide(b) for b in every]
     # Second pass: distance to, and label of, the nearest decided block on either
     # side. Blocks in and outside of <article> and <main> don't decide each other.
     near: list[list[tuple[int, bool]]] = [[] for _ in found]

@@ -32,6 +32,12 @@ def test_a_story_beside_an_article_card_is_kept():
     assert html_text.main_text(f"<article><p>{codes}</p></article><div><p>{codes}</p></div><article><p>{LONG}</p></article>") == f"{codes}\n\n{LONG}"
 
 
+def test_names_of_layout_containers_lose_no_article():
+    for start in ("<div class='content-sidebar-wrap'><article>", "<div class='has-sidebar'>", "<article class='post no-comments'>",
+                  "<div class='sidebar'><main>", "<div id=share><div>"):
+        assert html_text.main_text(f"<body>{start}<h1>Head</h1><p>{LONG}</p>") == f"Head\n\n{LONG}", start
+
+
 def _base_spans(text):
     luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(d[::-1])) % 10 == 0
     digits = lambda m: re.sub("[^0-9]", "", m[0])
