@@ -114,15 +114,18 @@ def blocks(page: str) -> list[Block]:
     return out
 
 
-def decide(block: Block) -> bool | None:
-    """First pass: True for text, False for what surrounds it, None if unsure."""
+def decide(block: Block, known: bool = True) -> bool | None:
+    """First pass: True for text, False for what surrounds it, None if unsure.
+
+    Stop words don't count unless the language is ``known``.
+    """
     linked = len(" ".join(html.unescape("".join(block.linked)).split()))
     words = block.text.lower().split()
     if linked > LINK_SHARE * len(block.text):
         return False
     if len(words) < LONG_WORDS:
         return None
-    if sum(w.strip(".,;:!?") in COMMON for w in words) >= STOP_SHARE * len(words):
+    if not known or sum(w.strip(".,;:!?") in COMMON for w in words) >= STOP_SHARE * len(words):
         return True
     return None if block.in_article else False  # tables of an article have few stop words, too
 
@@ -130,11 +133,13 @@ def decide(block: Block) -> bool | None:
 def main_text(page: str) -> str:
     """The article of ``page``: blocks joined by an empty line, "" if none."""
     every = blocks(page)
-    found = [b for b in every if not b.beside]
-    labels = [decide(b) for b in found]
-    if True not in labels and any(b.beside and decide(b) for b in every):
-        # The only text stands in containers with such names.
-        found, labels = every, [decide(b) for b in every]
+    inner = [b for b in every if not b.beside]
+    # By stop words, unless no block has enough of them: the language is unknown
+    # then. Containers named like those beside the article count if there's no other text.
+    for found, known in ((inner, True), (inner, False), (every, True), (every, False), (inner, True)):
+        labels = [decide(b, known) for b in found]
+        if True in labels:
+            break
     # Second pass: distance to, and label of, the nearest decided block on either
     # side. Blocks in and outside of <article> and <main> don't decide each other.
     near: list[list[tuple[int, bool]]] = [[] for _ in found]

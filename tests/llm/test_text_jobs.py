@@ -38,6 +38,13 @@ def test_names_of_layout_containers_lose_no_article():
         assert html_text.main_text(f"<body>{start}<h1>Head</h1><p>{LONG}</p>") == f"Head\n\n{LONG}", start
 
 
+def test_text_in_a_language_without_known_stop_words_is_kept():
+    text = "Вчера вечером жители города собрались на площади, чтобы обсудить новый проект парка. " * 3
+    page = f"<div><h1>Парк</h1><p>{text}</p></div><div><a href=x>{text}</a></div>"
+    assert html_text.main_text(page) == f"Парк\n\n{text.strip()}"
+    assert html_text.main_text(f"<div class=cookies>{LONG}</div>{page}") == f"Парк\n\n{text.strip()}"
+
+
 def _base_spans(text):
     luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(d[::-1])) % 10 == 0
     digits = lambda m: re.sub("[^0-9]", "", m[0])
