@@ -35,11 +35,11 @@ def kept(df: DataFrame, name: str) -> DataFrame:
 SMALL_IDS = 2_000_000  # ids that every executor can hold, 16 MB
 
 
-def by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join (``how``) of ``docs`` with a kept table of doc_id.
+def by_ids(docs: DataFrame, ids: DataFrame, how: str, key: str = "doc_id") -> DataFrame:
+    """Semi- or anti-join (``how``) of ``docs`` with a kept table of ``key``.
 
     Up to SMALL_IDS ids go to every task, so the texts needn't be shuffled;
     more than that meet the texts in a sort-merge join.
     """
     few = ids.limit(SMALL_IDS + 1).count() <= SMALL_IDS
-    return docs.join(F.broadcast(ids) if few else ids, "doc_id", how).select(docs.columns)
+    return docs.join(F.broadcast(ids) if few else ids, key, how).select(docs.columns)

@@ -228,6 +228,15 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one document left of each group."""
-    copies = kept(near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "near-copies")
-    return by_ids(docs, copies, "left_anti")
+    """The rows of ``docs`` with one document left of each group: the one with
+    the smallest doc_id. Rows are told apart by doc_id and text, since ids can
+    be shared or missing."""
+    keyed = docs.withColumn("_row_key", F.xxhash64(docs["doc_id"], text_of(docs)))
+    groups = kept(near_duplicates(keyed.select(F.col("_row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row_key"), "component_id", F.col("kept").alias("first")), "near-groups")
+    members = kept(groups.join(groups.where(~F.col("first")).select("component_id").distinct(), "component_id", "left_semi")
+                   .select("_row_key", "component_id").distinct(), "near-members")
+    stays = (by_ids(keyed, members.select("_row_key"), "left_semi", "_row_key").select("doc_id", "_row_key").join(members, "_row_key")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row_key"))["_row_key"].alias("stays")))
+    copies = kept(members.join(stays, "component_id").where(F.col("_row_key") != F.col("stays")).select("_row_key"), "near-copies")
+    return by_ids(keyed, copies, "left_anti", "_row_key").select(docs.columns)

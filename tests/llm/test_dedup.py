@@ -75,6 +75,13 @@ def test_near_copies_match_brute_force(spark):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_near_copies_go_by_row_where_ids_are_shared_or_missing(spark):
+    long = " ".join(f"word{i}" for i in range(300))
+    rows = [(1, long), (5, long + " more"), (5, "another text that has nothing to do with it"), (None, long + " other"), (None, "no id")]
+    left = near_dedup.without_near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+    assert {tuple(r) for r in left.collect()} == {rows[0], rows[2], rows[4]}
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).where("false")
     index = exact_dedup.DigestIndex(spark, run_dir(spark, "test-index"))
