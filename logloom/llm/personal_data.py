@@ -33,7 +33,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*$")
-_ACCOUNT = re.compile(r"(?: ?(?:no|nr|number|nummer|id)\b)?[.:#= ]{1,4}([A-Z]{0,3}[0-9][A-Z0-9]*(?:[ -][A-Z0-9]{2,})*)")
+_ACCOUNT = re.compile(r"(?: ?(?i:no|nr|number|nummer|id)\b)?[.:#= ]{1,4}([A-Z]{0,3}[0-9][A-Z0-9]*(?:[ -][A-Z0-9]{2,})*)")
 
 
 def luhn(digits: str) -> bool:
@@ -66,7 +66,8 @@ def find(text: str) -> list[tuple[int, int, int]]:
         if valid:
             spans.append((start, KINDS.index(kind), end))
 
-    for last, (anchor, width) in _automaton().iter(text.lower() if len(text.lower()) == len(text) else text):
+    # U+0130 is the one letter that gets longer in lower case.
+    for last, (anchor, width) in _automaton().iter(text.replace("\u0130", "_").lower()):
         at = last - width + 1
         if anchor == "digits":
             first_of_run, run_end = at != run_end or at == 0, at + 1

@@ -64,6 +64,12 @@ def test_personal_data_equals_plain_patterns():
     assert "login" in kinds and "account" in kinds
 
 
+def test_account_numbers_are_found_in_any_case():
+    for cue in ("account no. ", "Account No. ", "Account Number: ", "Konto Nr. ", "Passport No: X", "\u0130stanbul, ACCOUNT NO. "):
+        text = f"{cue}12345678"  # made-up number
+        assert [(personal_data.KINDS[k], text[s:e][-8:]) for s, k, e in personal_data.find(text)] == [("account", "12345678")], cue
+
+
 def test_licence_notices_are_found(spark):
     found = licences.scan(documents(spark, [None, "", "x", "A text of some more words\nReleased under the  MIT license\nmore of it", "of the work of the day"]))
     assert [(r.doc_id, r.passage, r.licence) for r in found.collect()] == [(3, 2, "MIT")]
