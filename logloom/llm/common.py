@@ -21,14 +21,15 @@ def text_of(docs: DataFrame) -> Column:
     return F.coalesce(docs["text"].cast("string"), F.lit(""))
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
+def kept(df: DataFrame, name: str, partitions: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back. ``partitions``
+    are columns whose values get folders of their own.
 
     Cuts the lineage: work done so far survives the loss of any executor, and
     every later reader sees the same rows.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partitions)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
