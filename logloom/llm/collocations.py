@@ -17,10 +17,12 @@ are exact whatever the size of the corpus.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -127,17 +129,17 @@ def _scan(step: int, reached: np.ndarray, block: Block) -> Iterator[tuple[int, n
             return
 
 
-def _counted(shard: DataFrame, step: int, reached: np.ndarray) -> DataFrame:
-    """Counts of the phrases in ``shard`` whose turn it is, block by block."""
-    table = shard.sparkSession.sparkContext.broadcast(reached)
-
+def _counted(shard: DataFrame, step: int, table: Broadcast) -> DataFrame:
+    """Counts of the phrases in ``shard`` whose turn it is, block by block.
+    ``table`` is the compressed table of reached phrases."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = np.frombuffer(zlib.decompress(table.value), np.uint8)
         for batch in batches:
             texts, langs, keys = batch.columns
             keys = keys.to_numpy().view(np.uint64)
             for text, ends, rows in blocks(texts):
                 block = Block(text, ends, keys[rows])
-                for words, first, slot, begun, n in _scan(step, table.value, block):
+                for words, first, slot, begun, n in _scan(step, reached, block):
                     columns = [langs.take(pa.array(rows[block.doc[first]])), block.phrases(first, first + words - 1),
                                np.full(len(n), words, np.int32), slot, begun, n]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in COUNTS.split(", ")])
@@ -167,10 +169,12 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     reached = np.full(1 << SLOT_BITS, NEVER, np.uint8)
     step, newest, counts, complete, totals = 0, 0, None, [], None
     while step <= newest + SHARDS:
-        found = _counted(texts.where(F.col("shard") == step % SHARDS), step, reached)
+        table = spark.sparkContext.broadcast(zlib.compress(reached, 1))
+        found = _counted(texts.where(F.col("shard") == step % SHARDS), step, table)
         if counts is not None:
             found = found.unionByName(counts.where(F.col("begun") > step - SHARDS))
         counts = kept(found.groupBy("lang", "phrase", "words", "slot", "begun").agg(F.sum("n").alias("n")), "phrase-counts")
+        table.destroy()
         frequent = counts.where(F.col("n") >= least)
         complete.append(frequent.where(F.col("begun") == step - SHARDS + 1))
         if step == SHARDS - 1:
