@@ -34,7 +34,7 @@ SLOT_BITS = 24  # size of the table of reached phrases: 16 MB
 BLOCK = 4 << 20  # bytes of text that a task looks at together, about
 NEVER = 255
 
-COUNTS = "lang STRING, phrase STRING, words INT, slot INT, begun INT, n BIGINT"
+COUNTS = "lang STRING, phrase STRING, words INT, begun INT, n BIGINT"
 
 # No phrase goes across these characters.
 BREAKS = re.compile(rb"[.,;:!?\n\x0b\x0c\r]")
@@ -110,23 +110,34 @@ def blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
                 start, ends, rows = at, [], []
 
 
-def _scan(step: int, reached: np.ndarray, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Phrases of ``block`` that are counted in this step, each once: number
-    of words, first word, slot, the step that began to count it, and count."""
-    hashes, begun = block.words, np.zeros(len(block.words), np.int32)
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+
+
+def _hashes(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, the hash of that many words from each word on."""
+    hashes = block.words
     for words in range(1, LONGEST + 1):
         if words > 1:
-            since = reached[hashes >> np.uint64(64 - SLOT_BITS)].astype(np.int32)
-            begun = np.maximum(since[:-1], since[1:]) + 1
             hashes = _mixed(hashes[:-1] * MIX + block.words[words - 1:])
+        if not len(hashes):
+            return
+        yield words, hashes
+
+
+def _scan(step: int, reached: np.ndarray, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Phrases of ``block`` that are counted in this step, each once: number
+    of words, first word, the step that began to count it, and count."""
+    begun, since = np.zeros(len(block.words), np.int32), None
+    for words, hashes in _hashes(block):
+        if words > 1:
+            begun = np.maximum(since[:-1], since[1:]) + 1
             begun[block.piece[:len(begun)] != block.piece[words - 1:]] = NEVER + 1
+        since = reached[_slot(hashes)].astype(np.int32)
         counted = np.flatnonzero((begun <= step) & (step < begun + SHARDS))
         if len(counted):
-            found, first, n = np.unique(hashes[counted], return_index=True, return_counts=True)
-            first = counted[first]
-            yield words, first, (found >> np.uint64(64 - SLOT_BITS)).astype(np.int32), begun[first], n
-        if len(hashes) < 2:
-            return
+            _, first, n = np.unique(hashes[counted], return_index=True, return_counts=True)
+            yield words, counted[first], begun[counted[first]], n
 
 
 def _counted(shard: DataFrame, step: int, table: Broadcast) -> DataFrame:
@@ -139,9 +150,9 @@ def _counted(shard: DataFrame, step: int, table: Broadcast) -> DataFrame:
             keys = keys.to_numpy().view(np.uint64)
             for text, ends, rows in blocks(texts):
                 block = Block(text, ends, keys[rows])
-                for words, first, slot, begun, n in _scan(step, reached, block):
+                for words, first, begun, n in _scan(step, reached, block):
                     columns = [langs.take(pa.array(rows[block.doc[first]])), block.phrases(first, first + words - 1),
-                               np.full(len(n), words, np.int32), slot, begun, n]
+                               np.full(len(n), words, np.int32), begun, n]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in COUNTS.split(", ")])
 
     return shard.select("text", "lang", "key").mapInArrow(run, COUNTS)
@@ -150,9 +161,20 @@ def _counted(shard: DataFrame, step: int, table: Broadcast) -> DataFrame:
 def _slots(phrases: DataFrame) -> np.ndarray:
     """Slots of ``phrases``, as a flag for each slot. They come to the driver
     as bitmaps of 2 MB in all, however many phrases there are."""
-    bits = np.zeros(1 << SLOT_BITS, np.bool_)
-    bitmaps = phrases.groupBy(F.shiftright("slot", 15).alias("part")).agg(
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, keys = batch.columns
+            for text, ends, rows in blocks(texts):
+                block = Block(text, ends, keys.to_numpy().view(np.uint64)[rows])
+                length = np.bincount(block.doc)
+                first = np.cumsum(length) - length
+                for words, hashes in _hashes(block):
+                    yield pa.RecordBatch.from_arrays([pa.array(_slot(hashes[first[length == words]]))], ["slot"])
+
+    texts = phrases.select(F.concat("phrase", F.lit("\n")).alias("text"), F.xxhash64("lang").alias("key"))
+    bitmaps = texts.mapInArrow(slots, "slot INT").groupBy(F.shiftright("slot", 15).alias("part")).agg(
         F.bitmap_construct_agg(F.col("slot").bitwiseAND(0x7FFF)).alias("bitmap"))
+    bits = np.zeros(1 << SLOT_BITS, np.bool_)
     for row in bitmaps.collect():
         bits[row["part"] << 15:row["part"] + 1 << 15] = np.unpackbits(np.frombuffer(row["bitmap"], np.uint8), bitorder="little")
     return bits
@@ -165,7 +187,7 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     lang = F.coalesce(docs["lang"].cast("string"), F.lit("und"))
     texts = docs.select(F.concat(text_of(docs), F.lit("\n")).alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("key"),
                         F.pmod(F.xxhash64(docs["doc_id"]), F.lit(SHARDS)).cast("int").alias("shard"))
-    texts = kept(texts, "phrase-texts", ["shard"])
+    texts = kept(texts, "phrase-texts", ["shard"], "zstd")
     reached = np.full(1 << SLOT_BITS, NEVER, np.uint8)
     step, newest, counts, complete, totals = 0, 0, None, [], None
     while step <= newest + SHARDS:
@@ -173,7 +195,7 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
         found = _counted(texts.where(F.col("shard") == step % SHARDS), step, table)
         if counts is not None:
             found = found.unionByName(counts.where(F.col("begun") > step - SHARDS))
-        counts = kept(found.groupBy("lang", "phrase", "words", "slot", "begun").agg(F.sum("n").alias("n")), "phrase-counts")
+        counts = kept(found.groupBy("lang", "phrase", "words", "begun").agg(F.sum("n").alias("n")), "phrase-counts", compression="zstd")
         table.destroy()
         frequent = counts.where(F.col("n") >= least)
         complete.append(frequent.where(F.col("begun") == step - SHARDS + 1))

@@ -21,7 +21,7 @@ def text_of(docs: DataFrame) -> Column:
     return F.coalesce(docs["text"].cast("string"), F.lit(""))
 
 
-def kept(df: DataFrame, name: str, partitions: list[str] | None = None) -> DataFrame:
+def kept(df: DataFrame, name: str, partitions: list[str] | None = None, compression: str | None = None) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back. ``partitions``
     are columns whose values get folders of their own.
 
@@ -29,7 +29,7 @@ def kept(df: DataFrame, name: str, partitions: list[str] | None = None) -> DataF
     every later reader sees the same rows.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path, partitionBy=partitions)
+    df.write.parquet(path, partitionBy=partitions, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
