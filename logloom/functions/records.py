@@ -41,15 +41,29 @@ def text_record_schema(keys: list[str]) -> T.ArrayType:
     return T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in keys]))
 
 
-def parse_array(value: Column, schema: T.DataType) -> Column:
-    """The array in ``value``; null if anything but white space follows it.
+def parse_outer(value: Column, schema: T.DataType) -> Column:
+    """``value`` read as the only element of an outer array.
 
-    The parser stops at the end of the first value, so the text is read as
-    the only element of an outer array."""
-    outer = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema))
+    The parser stops at the end of the first value, so text behind it shows
+    only this way."""
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema))
+
+
+def only_element(outer: Column) -> Column:
+    """The single element of ``outer``; null if it has none or several."""
     return F.when(F.size(outer) == 1, F.get(outer, F.lit(0)))
 
 
+# Decimal or exponent notation; a cast alone also takes "1d", "0x1p3" and "NaN".
+NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def number(text: Column) -> Column:
+    """The finite number that ``text`` spells, or null."""
+    value = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def is_unreadable(value: Column, parsed: Column) -> Column:
     """True for a non-null message that is not a JSON array of objects
     (malformed, truncated, a bare object) or that holds a null element."""

@@ -36,6 +36,15 @@ def pad_left(c: Column, width: int, fill: str = "0") -> Column:
     return F.when((F.length(c) >= width) | (c == ""), c).otherwise(F.lpad(c, width, fill))
 
 
+def replace_once(text: Column, old: str, new: str, last: bool = False) -> Column:
+    """Replace the first (or ``last``) occurrence of ``old``; a text without
+    it stays as it is."""
+    found = F.instr(F.reverse(text), old[::-1]) if last else F.instr(text, old)
+    before = F.length(text) - found - F.lit(len(old) - 1) if last else found - 1
+    changed = F.concat(F.substr(text, F.lit(1), before), F.lit(new), F.substr(text, before + F.lit(len(old) + 1)))
+    return F.when(found > 0, changed).otherwise(text)
+
+
 def duration_units_text(seconds: Column) -> Column:
     """Non-zero units only, as <d>天<h>时<m>分<s>秒; '' for zero."""
     d = F.floor(seconds / 86400)

@@ -8,12 +8,14 @@ and never leaves the JVM.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.text import camel_case, duration_clock, duration_units_text, pad_left, trim_edges
+from logloom.functions.records import TIMESTAMP_MS
+from logloom.functions.text import camel_case, duration_clock, duration_units_text, pad_left, replace_once, trim_edges
 
 # Words read as Boolean, compared case-insensitively.
 TRUE_WORDS = ["true", "t", "yes", "y", "on", "1"]
@@ -31,10 +33,38 @@ DATE_LAYOUTS = [
 DECIMAL_PLACES = 6
 
 
+@dataclass(frozen=True)
+class Replacement:
+    """One occurrence of a text to replace, the first or the last."""
+
+    old: str
+    new: str
+    last: bool = False
+
+
 @dataclass(frozen=True)
 class ColumnSpec:
+    """A typed column and where its text comes from: the staged column of the
+    same name, the one at ``index`` (from 0), or a ``constant``."""
+
     name: str
-    type: str  # STRING, INTEGER, LONG, DECIMAL, BOOLEAN, DATE
+    type: str  # STRING, INTEGER, LONG, DECIMAL, DOUBLE, FLOAT, BOOLEAN, DATE, TIMESTAMP (epoch milliseconds)
+    index: int | None = None
+    constant: str | None = None
+    format: str | None = None  # of a DATE, in digits only, such as yyyy-MM-dd
+    replace: Replacement | None = None
+
+    def text(self, rows: DataFrame) -> Column:
+        if self.constant is not None:
+            text = F.lit(self.constant)
+        else:
+            text = rows[self.name if self.index is None else rows.columns[self.index]].cast("string")
+        if self.replace is None:
+            return text
+        return replace_once(text, self.replace.old, self.replace.new, self.replace.last)
+
+    def value(self, rows: DataFrame) -> Column:
+        return convert(self.text(rows), self.type, self.format)
 
 
 DEFAULT_SPEC = [
@@ -47,8 +77,31 @@ DEFAULT_SPEC = [
     ColumnSpec("handle_ms", "LONG"),
 ]
 
+# What the nightly load takes from the staged rows.
+LOAD_SPEC = [
+    ColumnSpec("row_no", "LONG", index=0),
+    ColumnSpec("source", "STRING", constant="erp"),
+    ColumnSpec("goods_name", "STRING", index=3, replace=Replacement("-", "/", last=True)),
+    ColumnSpec("unit_price", "DOUBLE", index=4),
+    ColumnSpec("qty", "FLOAT", index=5),
+    ColumnSpec("listed_at", "DATE", index=7, format="yyyy-MM-dd"),
+    ColumnSpec("loaded_at", "TIMESTAMP", constant="1775001600000"),
+]
+
+
+def _instant(text: Column, pattern: str) -> Column:
+    """``text`` read as UTC by a date pattern."""
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
+
 
-def convert(text: Column, kind: str) -> Column:
+def _dated(text: Column, pattern: str) -> Column:
+    """``text`` read by ``pattern``, with as many digits as that has letters."""
+    shape = "".join(f"[0-9]{{{len(run)}}}" if run[0].isalpha() else re.escape(run)
+                    for run in (m[0] for m in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]", pattern)))
+    return F.when(text.rlike(rf"^{shape}\z"), _instant(text, pattern))
+
+
+def convert(text: Column, kind: str, pattern: str | None = None) -> Column:
     """Typed value of ``text``, or null when it is not valid for ``kind``."""
     kind = kind.upper()
     if kind == "STRING":
@@ -59,26 +112,37 @@ def convert(text: Column, kind: str) -> Column:
     if kind == "DECIMAL":
         shape = rf"^-?[0-9]+(\.[0-9]{{1,{DECIMAL_PLACES}}})?\z"
         return F.when(text.rlike(shape), text.try_cast(f"decimal(38,{DECIMAL_PLACES})"))
+    if kind in ("DOUBLE", "FLOAT"):
+        number = F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), text.try_cast(kind))
+        return F.when(F.abs(number) < float("inf"), number)
+    if kind == "TIMESTAMP":
+        ms = convert(text, "LONG")
+        return F.when(ms.between(*TIMESTAMP_MS), F.timestamp_millis(ms))
     if kind == "BOOLEAN":
         low = F.lower(text)
         return F.when(low.isin(*TRUE_WORDS), F.lit(True)).when(low.isin(*FALSE_WORDS), F.lit(False))
     if kind == "DATE":
-        out = None
-        for shape, pattern in DATE_LAYOUTS:
-            parsed = F.when(text.rlike(shape), F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z")))
-            out = parsed if out is None else F.coalesce(out, parsed)
-        return out
+        if pattern is not None:
+            return _dated(text, pattern)
+        return F.coalesce(*[F.when(text.rlike(shape), _instant(text, layout)) for shape, layout in DATE_LAYOUTS])
     raise ValueError(f"unknown column type {kind}")
 
 
 def conform(rows: DataFrame, spec: list[ColumnSpec] = DEFAULT_SPEC, key: str = "row_no") -> DataFrame:
     """Typed columns (null when invalid) plus ``bad_columns``, the failing
     columns in spec order. Null fails every type."""
-    typed = [convert(F.col(c.name), c.type).alias(c.name) for c in spec]
-    checks = F.array_compact(F.array(*[
-        F.when(convert(F.col(c.name), c.type).isNull(), F.lit(c.name)) for c in spec
-    ]))
-    return rows.select(key, *typed, checks.alias("bad_columns"))
+    return rows.select(key, *[c.value(rows).alias(c.name) for c in spec], _failing(rows, spec).alias("bad_columns"))
+
+
+def _failing(rows: DataFrame, spec: list[ColumnSpec]) -> Column:
+    return F.array_compact(F.array(*[F.when(c.value(rows).isNull(), F.lit(c.name)) for c in spec]))
+
+
+def typed_and_staged(rows: DataFrame, spec: list[ColumnSpec]) -> DataFrame:
+    """Every row as typed by ``spec`` (typed) and as it was (staged), with its
+    failing columns (bad_columns)."""
+    typed = F.struct(*[c.value(rows).alias(c.name) for c in spec])
+    return rows.select(typed.alias("typed"), F.struct("*").alias("staged"), _failing(rows, spec).alias("bad_columns"))
 
 
 def reject_counts(conformed: DataFrame) -> DataFrame:
@@ -99,6 +163,25 @@ def standardize(rows: DataFrame, code_width: int = 8) -> DataFrame:
     )
 
 
+def standardize_table(rows: DataFrame, widths: dict[str, int] | None = None,
+                      replacements: dict[str, Replacement] | None = None) -> DataFrame:
+    """Prepare any table for joining or export, whatever its columns are.
+
+    Names become camel case. Text is trimmed at its edges, '' for null, with
+    one occurrence replaced where ``replacements`` has the column, and padded
+    with zeros to the column's width in ``widths``. Other types stay.
+    """
+    def clean(name: str, kind: str) -> Column:
+        if kind != "string":
+            return F.col(name)
+        text = F.coalesce(trim_edges(F.col(name)), F.lit(""))
+        if change := (replacements or {}).get(name):
+            text = replace_once(text, change.old, change.new, change.last)
+        return pad_left(text, widths[name]) if name in (widths or {}) else text
+
+    return rows.select(*[clean(name, kind).alias(camel_case(name)) for name, kind in rows.dtypes])
+
+
 def hms_seconds(text: Column, separator: str = ":") -> Column:
     """Seconds of 'H', 'H:m' or 'H:m:s' (ASCII digits, missing trailing
     fields are 0, fields may overflow and carry); null when invalid."""

@@ -23,7 +23,9 @@ from logloom.functions.records import (
     LOG_RECORD_FIELDS,
     TEXT_ARRAY_OF_MAPS,
     is_unreadable,
-    parse_array,
+    number,
+    only_element,
+    parse_outer,
     text_record_schema,
     typed,
     unreadable_reason,
@@ -34,7 +36,11 @@ LOG_RECORD_COLUMNS = [out for _, out, _ in LOG_RECORD_FIELDS]
 
 
 def _parsed(messages: DataFrame, schema) -> DataFrame:
-    return messages.withColumn("_parsed", parse_array(F.col("value"), schema))
+    """``messages`` with their parsed value. The optimizer copies a plain
+    column into every expression that uses it; one that comes out of a
+    generator is worked out once per message."""
+    outer = F.explode(F.array(parse_outer(F.col("value"), schema))).alias("_outer")
+    return messages.select("*", outer).withColumn("_parsed", only_element(F.col("_outer")))
 
 
 def quarantine(messages: DataFrame, schema=None) -> DataFrame:
@@ -131,7 +137,7 @@ def extract_labels(messages: DataFrame, keep: list[str] | None = None) -> DataFr
         m["bu_name"].alias("bu_name"),
         either("code").alias("label_code"),
         either("name").alias("label_name"),
-        either("value").try_cast("double").alias("label_value"),
+        number(either("value")).alias("label_value"),
         m["type"].try_cast("int").alias("route"),
     )
 

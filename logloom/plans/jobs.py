@@ -13,12 +13,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators import ingest, logs, messages, metrics, patterns, running, segments, tagging
+from logloom.operators import bitmaps, ingest, logs, messages, metrics, patterns, running, segments, tagging
 from logloom.session import run_dir
 from logloom.sinks.files import with_upload_partitions, write_partitioned
 from logloom.sinks.index import FolderIndex
 from logloom.sources import catalog, warehouse
 from logloom.streaming import streams
+from logloom.sources.splits import plan_splits
 from logloom.sources.tables import read_table
 
 log = logging.getLogger("logloom.jobs")
@@ -386,6 +387,18 @@ def tag_segment_history(
     return segments.snapshot_counts(stored.where(F.col("create_date").between(start_day.isoformat(), end_day.isoformat())))
 
 
+def tag_audience_build(
+    spark: SparkSession, root: str, as_of: dt.date = AS_OF, any_of: tuple[int, ...] = (1011, 1012),
+    all_of: tuple[int, ...] = (1023,), none_of: tuple[int, ...] = (1031,), index_path: str | None = None,
+) -> DataFrame:
+    """Products of a campaign, from the packed segments in the day's snapshot
+    documents: in any, in all and in none of the given rules."""
+    index = index_path or run_dir(spark, "tag_snapshots")
+    tag_snapshot_build(spark, root, as_of, index)
+    stored = FolderIndex(index).read(spark, SNAPSHOT_SCHEMA).where(F.col("create_date") == as_of.isoformat())
+    return bitmaps.combine(bitmaps.stored_segments(stored), list(any_of), list(all_of), list(none_of))
+
+
 # --- staged rows, paths and files -----------------------------------------
 
 def import_rows_conform(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -404,6 +417,29 @@ def import_rows_conform(spark: SparkSession, root: str, out_dir: str | None = No
     return saved
 
 
+def import_spec_load(
+    spark: SparkSession, root: str, spec: list[ingest.ColumnSpec] = ingest.LOAD_SPEC, out_dir: str | None = None
+) -> DataFrame:
+    """Load the staged rows that fit ``spec`` into a typed table. Other rows go
+    to a reject table with the names of their failing columns, which are counted."""
+    out = out_dir or run_dir(spark, "spec_load")
+    rows = ingest.typed_and_staged(read_table(spark, root, "import_rows"), spec)
+    rows.write.mode("overwrite").parquet(f"{out}/checked")
+    checked = spark.read.schema(rows.schema).parquet(f"{out}/checked")
+    good = F.size("bad_columns") == 0
+    checked.where(good).select("typed.*").write.mode("overwrite").parquet(f"{out}/typed")
+    checked.where(~good).select("staged.*", "bad_columns").write.mode("overwrite").parquet(f"{out}/rejects")
+    for r in ingest.reject_counts(checked).collect():
+        log.info("import_spec_load: %s rejected values in %s", r["count"], r["column"])
+    return spark.read.parquet(f"{out}/typed")
+
+
+def log_scan_splits(spark: SparkSession, root: str, column: str = "user_id", splits: int = 16) -> DataFrame:
+    """Ranges of ``column`` by which parallel connections can read the log in
+    parts of similar size."""
+    return spark.createDataFrame(plan_splits(_log(spark, root), column, splits), "split INT, lower BIGINT, upper BIGINT, rows BIGINT")
+
+
 def import_rows_standardize(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows with camel-case names, trimmed text and padded codes."""
     return ingest.standardize(read_table(spark, root, "import_rows"))

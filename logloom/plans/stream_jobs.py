@@ -15,10 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators.messages import async_parse
+from logloom.operators.messages import async_parse, extract_labels
 from logloom.session import run_dir
-from logloom.sources.tables import read_table_stream
-from logloom.streaming import stats, streams, tags
+from logloom.sources.tables import read_table, read_table_stream
+from logloom.streaming import history, statements, stats, streams, tags
 from logloom.streaming.runner import run_to_end
 
 AS_OF = dt.date(2026, 3, 31)
@@ -99,3 +99,19 @@ def log_messages_async_parse_stream(spark: SparkSession, root: str, out: str | N
     msgs = read_table_stream(spark, root, "log_messages").where(F.col("value").isNotNull())
     run_to_end(async_parse(msgs), f"{out}/checkpoint", path=f"{out}/rows")
     return spark.read.parquet(f"{out}/rows")
+
+
+def operation_running_stats_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every log record with its operation's visits, total and mean so far."""
+    return history.running_stats(spark, read_table_stream(spark, root, "log_messages"), out or run_dir(spark, "running_stats"))
+
+
+def metric_change_alerts_stream(
+    spark: SparkSession, root: str, statement: str = statements.METRIC_CHANGES, out: str | None = None
+) -> DataFrame:
+    """The result of a SQL ``statement`` over the stream ``label_records`` and
+    the table ``goods_label``; by default, metrics that moved sharply."""
+    records = extract_labels(read_table_stream(spark, root, "label_messages"),
+                             keep=["topic", "kafka_partition", "msg_offset", "msg_ts"])
+    frames = {"label_records": records, "goods_label": read_table(spark, root, "goods_label")}
+    return statements.sql_stream(spark, frames, statement, out or run_dir(spark, "metric_changes"))

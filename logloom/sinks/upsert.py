@@ -54,3 +54,41 @@ def upsert_sink(
             connection.close()
 
     return lambda batch, batch_id: batch.select(*keys, *values, F.lit(batch_id).alias("batch_id")).foreachPartition(write)
+
+
+def merge_statement(table: str, stage: str, keys: list[str], values: list[str]) -> str:
+    """One statement that merges the rows of ``stage`` into ``table``, under
+    the same conditions as ``upsert_statement``."""
+    columns = [*keys, *values, "batch_id"]
+    names = ", ".join(f"`{c}`" for c in columns)
+    update = upsert_statement(table, keys, values).split(" ON DUPLICATE KEY ")[1]
+    return f"INSERT INTO `{table}` ({names}, `version`) SELECT {names}, 1 FROM `{stage}` ON DUPLICATE KEY {update}"
+
+
+def write_stage(url: str, properties: dict | None = None) -> Callable[[DataFrame, str], None]:
+    """Write a frame as a database table over parallel connections, in place
+    of what an interrupted attempt left there."""
+    return lambda rows, stage: rows.write.jdbc(url, stage, mode="overwrite", properties=properties or {})
+
+
+def staged_upsert_sink(
+    connect: Callable[[], object], stage_writer: Callable[[DataFrame, str], None], table: str, keys: list[str], values: list[str]
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes a micro-batch to a staging table
+    in parallel and merges it in one transaction.
+
+    Readers see all of a micro-batch or nothing. A batch that runs again
+    writes its staging table anew, and the merge finds nothing newer in it.
+    """
+    stage = f"{table}_stage"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stage_writer(batch.select(*keys, *values, F.lit(batch_id).alias("batch_id")), stage)
+        connection = connect()
+        try:
+            connection.cursor().execute(merge_statement(table, stage, keys, values))
+            connection.commit()
+        finally:
+            connection.close()
+
+    return write

@@ -9,21 +9,30 @@ deep trees with millions of files are walked in parallel.
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.session import hadoop_path
+
 LISTING_SCHEMA = "path STRING, name STRING, folder STRING, size BIGINT"
 
 # Folders whose names start with this prefix hold uncommitted writes.
 STAGING_PREFIX = ".hive-staging"
 
 
-def _fs(root: str):
+def _location(root: str) -> str:
+    """``root`` with its scheme: without one, it is on Spark's default file system."""
+    path, files = hadoop_path(root)
+    return re.sub("^file:/+", "file:///", files.makeQualified(path).toString())
+
+
+def _fs(location: str):
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
+    return fs.FileSystem.from_uri(location)
 
 
 def _skipped(rel_parts: list[str]) -> bool:
@@ -50,7 +59,8 @@ def file_tree(spark: SparkSession, root: str, slices: int | None = None) -> Data
     and size, skipping anything inside '.hive-staging*' folders."""
     from pyarrow import fs
 
-    filesystem, base = _fs(root)
+    location = _location(root)
+    filesystem, base = _fs(location)
     base = base.rstrip("/")
     prefix = root[: len(root) - len(root.lstrip("/").split("://", 1)[-1])] if "://" in root else ""
     top = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
@@ -61,7 +71,7 @@ def file_tree(spark: SparkSession, root: str, slices: int | None = None) -> Data
         return listed
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task_fs, _ = _fs(root)
+        task_fs, _ = _fs(location)
         for pdf in batches:
             rows: list[dict] = []
             for folder in pdf["folder"]:

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.sources.splits import Split, split_predicates
+
 
 def jdbc_scan(
     spark: SparkSession,
@@ -30,3 +32,9 @@ def jdbc_scan(
         reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
                   .option("upperBound", upper_bound).option("numPartitions", num_partitions))
     return reader.load()
+
+
+def jdbc_scan_in_splits(spark: SparkSession, url: str, table: str, column: str, splits: list[Split],
+                        properties: dict | None = None) -> DataFrame:
+    """Read ``table`` with one connection for each of ``splits``."""
+    return spark.read.jdbc(url, table, predicates=split_predicates(column, splits), properties=properties or {})

@@ -1,12 +1,15 @@
 """Message frames, statistics sent to a topic or table, and scan plans."""
 
 import datetime as dt
+import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from logloom.operators import logs, running
 from logloom.session import run_dir
-from logloom.sinks.upsert import upsert_sink, upsert_statement
+from logloom.sinks.index import Answer, deliver, send_documents
+from logloom.sinks.upsert import staged_upsert_sink, upsert_sink, upsert_statement
 from logloom.sources.kafka import as_messages
 from logloom.sources.tables import read_table, read_table_stream
 from logloom.streaming import stats
@@ -66,6 +69,59 @@ def test_upsert_statement_skips_batches_that_were_applied():
         "`batch_id` = IF(VALUES(`batch_id`) > `batch_id`, VALUES(`batch_id`), `batch_id`)")
 
 
+def test_a_staged_batch_is_merged_by_one_statement(spark, tmp_path):
+    path, staged = str(tmp_path / "sent"), []
+
+    class Connection(_Connection):
+        def execute(self, statement):
+            self.file.write(statement + "\n")
+
+    rows = spark.createDataFrame([("a", 1), (None, 2)], "operation STRING, sum_count INT")
+    sink = staged_upsert_sink(lambda: Connection(path), lambda df, stage: staged.append((stage, sorted(map(str, df.collect())))),
+                              "stats", ["operation"], ["sum_count"])
+    sink(rows, 4)
+    sink(rows, 4)  # a batch that runs again sends the same once more
+    assert staged[0] == staged[1] == ("stats_stage", ["Row(operation='a', sum_count=1, batch_id=4)", "Row(operation=None, sum_count=2, batch_id=4)"])
+    merge, commit = open(path).read().splitlines()[:2]
+    assert merge.startswith("INSERT INTO `stats` (`operation`, `sum_count`, `batch_id`, `version`) SELECT `operation`, `sum_count`, `batch_id`, 1 "
+                            "FROM `stats_stage` ON DUPLICATE KEY UPDATE `version` = IF(VALUES(`batch_id`) > `batch_id`") and commit == "commit"
+
+
+class _Index:
+    """Puts every third document off twice and refuses one for good."""
+
+    def __init__(self):
+        self.held, self.asked = [], {}
+
+    def send(self, body):
+        answers = []
+        lines = body.splitlines()
+        for action, document in zip(lines[::2], lines[1::2]):
+            number = json.loads(document)["n"]
+            self.asked[number] = self.asked.get(number, 0) + 1
+            status = 400 if number == 4 else 429 if number % 3 == 0 and self.asked[number] < 3 else 201
+            answers.append(Answer(status, "bad field" if status == 400 else None))
+            if status == 201:
+                self.held.append((json.loads(action), number))
+        return answers
+
+
+def test_only_documents_that_are_put_off_are_sent_again():
+    service = _Index()
+    refused = deliver(service, "i", [(str(n), f'{{"n": {n}}}') for n in range(7)], "index", (0, 0))
+    assert refused == [("4", '{"n": 4}', 400, "bad field")]
+    assert service.asked == {0: 3, 1: 1, 2: 1, 3: 3, 4: 1, 5: 1, 6: 3}
+    assert sorted(n for _, n in service.held) == [0, 1, 2, 3, 5, 6]
+    with pytest.raises(RuntimeError):
+        deliver(_Index(), "i", [("3", '{"n": 3}')], "index", (0,))
+
+
+def test_refused_documents_come_back_with_the_reason(spark):
+    rows = spark.createDataFrame([(n, None) for n in range(7)], "n INT, note STRING")
+    assert [tuple(r) for r in send_documents(rows, "i", _Index, "n", pauses=(0, 0)).collect()] == [
+        ("4", '{"n":4,"note":null}', 400, "bad field")]
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
