@@ -4,8 +4,10 @@ Templates are short notices and complete licence texts. Texts and templates
 are lower-cased words without punctuation or line breaks; the likeness of a
 passage and a template is the Dice coefficient over their sets of word
 bigrams. A passage can stand anywhere in a document. The likest one begins and
-ends with a bigram of the template, so only such places are tried. Documents
-that lack the rare bigrams of all templates are passed over before that.
+ends at the edge of a run of template bigrams, so only there passages are
+measured: from each start, one walk over as many words as the template allows
+gives the likeness up to every end. Documents that lack the rare bigrams of
+all templates are passed over before that.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import zlib
 from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.common import corpus_table, kept, text_of
@@ -59,9 +61,6 @@ TEMPLATES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 ]
 
-NOTICE = 100  # bigrams up to which a template is short enough to measure every passage
-STRAY = 3  # a passage doesn't begin or end with a run of template bigrams before a gap of over so many times its length
-
 
 def word_bigrams(text: str) -> list[str]:
     words = re.findall(r"[a-z0-9]+", text.lower())
@@ -96,45 +95,64 @@ def _buckets(bigrams: list[str]) -> list[list[str]]:
     return found
 
 
-def _runs(pairs: Column, buckets: Column) -> Column:
-    """Runs of neighbouring places in ``pairs`` that hold bigrams in ``buckets``:
-    first and last place, how many such places there are before the first and up
-    to the last, and whether a passage can open or close with it."""
-    held = lambda b: F.array_contains(F.get(buckets, (F.crc32(b.cast("binary")) % F.size(buckets)).cast("int")), b)
-    places = F.filter(F.sequence(F.lit(0), F.size(pairs) - 1), lambda i: _with(F.get(pairs, i), held))
-    edges = lambda p, step: F.filter(F.transform(p, lambda x, k: F.struct(x.alias("at"), k.alias("k"))), lambda x: F.coalesce(
-        F.get(p, x["k"] + step) != x["at"] + step, F.lit(True)))
-    runs = _with(places, lambda p: F.zip_with(edges(p, -1), edges(p, 1), lambda a, b: F.struct(
-        a["at"].alias("first"), b["at"].alias("last"), a["k"].alias("before"), (b["k"] + 1).alias("upto"))))
-    near = lambda gap, r: F.coalesce(gap <= STRAY * (r["last"] - r["first"] + 1), F.lit(True))
-    return _with(runs, lambda all_: F.transform(all_, lambda r, k: F.struct(
-        *(r[c].alias(c) for c in ("first", "last", "before", "upto")),
-        near(F.get(all_, k + 1)["first"] - r["last"] - 1, r).alias("opens"),
-        near(r["first"] - F.get(all_, k - 1)["last"] - 1, r).alias("closes"))))
+def _earlier(pairs: Column) -> Column:
+    """For each place in ``pairs``, the last place before it with the same bigram, or -1."""
+    placed = F.sort_array(F.transform(pairs, lambda b, i: F.struct(b.alias("bigram"), i.alias("at"))))
+    earlier = _with(placed, lambda p: F.transform(p, lambda x, k: _with(F.get(p, k - 1), lambda y: F.struct(
+        x["at"].alias("at"), F.when(y["bigram"] == x["bigram"], y["at"]).otherwise(-1).alias("earlier")))))
+    return F.transform(F.sort_array(earlier), lambda x: x["earlier"])
 
 
 def _passages(least: float) -> Column:
-    """The passages of a document that are like a template, from the columns
-    that ``scan`` joins."""
-    pairs, bigrams = F.col("pairs"), F.col("bigrams")
+    """The likest passage from each possible start in a document, if it reaches
+    ``least``, from the columns that ``scan`` joins."""
+    pairs, buckets, size = F.col("pairs"), F.col("buckets"), F.size("bigrams")
+    held = lambda b: F.array_contains(F.get(buckets, (F.crc32(b.cast("binary")) % F.size(buckets)).cast("int")), b)
+    none = F.struct(F.lit(0.0).alias("dice"), F.lit(0).alias("shared"), F.lit(0).alias("end"))
+
+    def best(start: Column, of_template: Column, earlier: Column) -> Column:
+        def step(so_far: Column, i: Column) -> Column:
+            new = (F.get(earlier, i) < start).cast("int")  # a bigram counts once in a passage
+            shared, distinct = so_far["shared"] + F.when(F.get(of_template, i), new).otherwise(0), so_far["distinct"] + new
+            found = F.struct((2.0 * shared / (distinct + size)).alias("dice"), shared.alias("shared"), (-i).alias("end"))
+            closes = F.get(of_template, i) & ~F.coalesce(F.get(of_template, i + 1), F.lit(False))
+            return F.struct(shared.alias("shared"), distinct.alias("distinct"),
+                            F.when(closes, F.greatest(so_far["best"], found)).otherwise(so_far["best"]).alias("best"))
+
+        walk = F.sequence(start, F.least(start + F.col("longest"), F.size(pairs)) - 1)
+        first = F.struct(F.lit(0).alias("shared"), F.lit(0).alias("distinct"), none.alias("best"))
+        return F.aggregate(walk, first, step, lambda so_far: so_far["best"])
 
-    def measured(a: Column, b: Column) -> Column:
-        part = F.slice(pairs, a["first"] + 1, b["last"] - a["first"] + 1)
-        return _with(part, lambda p: _with(F.size(F.array_intersect(p, bigrams)), lambda shared: F.struct(
-            shared.alias("shared"), (2.0 * shared / (F.size(F.array_distinct(p)) + F.size(bigrams))).alias("dice"),
-            (-F.col("template")).alias("place"), (-a["first"]).alias("before"), b["last"].alias("last"), F.col("licence").alias("licence"))))
+    def starts(places: Column) -> Column:  # of runs with enough template bigrams within reach
+        placed = F.transform(places, lambda at, k: F.struct(at.alias("at"), k.alias("k")))
+        return F.transform(F.filter(placed, lambda x: F.coalesce(F.get(places, x["k"] - 1) != x["at"] - 1, F.lit(True)) & (
+            F.get(places, x["k"] + F.col("needed") - 1) < x["at"] + F.col("longest"))), lambda x: x["at"])
 
-    def ends(runs: Column, a: Column, k: Column) -> Column:
-        possible = F.filter(F.slice(runs, k + 1, F.size(runs)), lambda b: (
-            (b["last"] - a["first"] + 1).between(F.col("needed"), F.col("longest"))
-            & (b["upto"] - a["before"] >= F.col("needed")) & ((a["first"] == b["first"]) | a["opens"] & b["closes"])))
-        # Complete texts have too many ends to measure them all: the likest by plain counts is.
-        likest = F.array_max(F.transform(possible, lambda b: F.struct(
-            ((b["upto"] - a["before"]) / (b["last"] - a["first"] + 1 + F.col("longest") * least / (2 - least))).alias("like"), b.alias("b"))))["b"]
-        return F.when(F.size(bigrams) <= NOTICE, possible).otherwise(F.array_compact(F.array(likest)))
+    def measured(of_template: Column, earlier: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(pairs) - 1), lambda i: F.get(of_template, i))
+        return F.transform(_with(places, starts), lambda start: _with(best(start, of_template, earlier), lambda m: F.struct(
+            m["shared"].alias("shared"), m["dice"].alias("dice"), (-F.col("template")).alias("place"), (-start).alias("before"),
+            (-m["end"]).alias("last"), F.col("licence").alias("licence"))))
 
-    return _with(_runs(pairs, F.col("buckets")), lambda runs: F.flatten(F.transform(
-        runs, lambda a, k: F.filter(F.transform(ends(runs, a, k), lambda b: measured(a, b)), lambda m: m["dice"] >= least))))
+    found = _with(F.transform(pairs, held), lambda of_template: _with(_earlier(pairs), lambda earlier: measured(of_template, earlier)))
+    return F.filter(found, lambda m: m["dice"] >= least)
+
+
+def _apart(found: DataFrame) -> DataFrame:
+    """Of the passages in ``found`` (document, m) that overlap, those that count.
+
+    Passages are compared only within chains of overlapping ones, so a text
+    full of notices takes no longer than its length asks for.
+    """
+    order = Window.partitionBy("document").orderBy(F.desc("m.before"), "m.last")
+    reach = F.max("m.last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = found.withColumn("begins", F.coalesce(-F.col("m.before") > reach, F.lit(True)).cast("int"))
+    chains = begins.withColumn("chain", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    ranked = chains.groupBy("document", "chain").agg(F.sort_array(F.collect_set("m"), asc=False).alias("found"))
+    apart = lambda m, other: (m["last"] < -other["before"]) | (other["last"] < -m["before"])
+    best = F.aggregate("found", F.slice("found", 1, 0), lambda taken, m: F.when(
+        F.forall(taken, lambda other: apart(m, other)), F.concat(taken, F.array(m))).otherwise(taken))
+    return ranked.select("document", F.explode(best).alias("m"))
 
 
 def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
@@ -142,10 +160,11 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least:
 
     ``templates`` are the notices and the complete texts unless given.
     Returns a row per passage: doc_id, passage (number of the line it begins
-    in), licence and dice. Of passages that overlap, the one that shares most
-    bigrams with its template counts, then the likest, then the template's
-    place in the list. Null and empty texts have no passages. Rows with the
-    same doc_id and text count as one.
+    in), licence, dice and document, which tells texts with the same doc_id or
+    none apart. From each start the likest passage is taken. Of those that
+    overlap, the one that shares most bigrams with its template counts, then
+    the likest, then the template's place in the list. Null and empty texts
+    have no passages. Rows with the same doc_id and text count as one.
     """
     # 2 * shared >= least * (m + n) with shared <= min(m, n) bounds shared and n by m.
     low, high = least / (2 - least), (2 - least) / least
@@ -161,26 +180,33 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least:
         rows, "template INT, licence STRING, needed INT, longest INT, bigrams ARRAY<STRING>, buckets ARRAY<ARRAY<STRING>>"))
 
     text = text_of(docs)
-    some = docs.select("doc_id", text.alias("text"), _pairs(text).alias("pairs")).where(
+    some = docs.select(_document(docs).alias("document"), text.alias("text"), _pairs(text).alias("pairs")).where(
         F.arrays_overlap("pairs", F.split(F.lit(",".join(sorted(anchors))), ",")))
     likely = some.join(table, (F.size("pairs") >= F.col("needed")) & (F.size(F.array_intersect("pairs", "bigrams")) >= F.col("needed")))
-    found = (likely.select("doc_id", "text", _passages(least).alias("found")).where(F.size("found") > 0)
-             .groupBy("doc_id", "text").agg(F.sort_array(F.flatten(F.collect_set("found")), asc=False).alias("found")))
-    apart = lambda m, other: (m["last"] < -other["before"]) | (other["last"] < -m["before"])
-    best = F.aggregate("found", F.slice("found", 1, 0), lambda taken, m: F.when(
-        F.forall(taken, lambda other: apart(m, other)), F.concat(taken, F.array(m))).otherwise(taken))
     line_of_word = F.flatten(F.transform(F.split("text", "\n", -1), lambda line, i: F.transform(_words(line), lambda w: i + 1)))
-    return found.select("doc_id", line_of_word.alias("lines"), F.explode(best).alias("m")).select(
-        "doc_id", F.get("lines", -F.col("m.before")).alias("passage"), "m.licence", "m.dice")
+    # Out of a generator, both are worked out once, however often they are used.
+    found = likely.select("document", F.explode(F.array(F.struct(
+        _passages(least).alias("passages"), line_of_word.alias("lines")))).alias("found"))
+    names = ["shared", "dice", "place", "before", "last", "licence"]
+    with_line = F.transform("found.passages", lambda m: F.struct(
+        *[m[name].alias(name) for name in names], F.get("found.lines", -m["before"]).alias("line")))
+    placed = found.select("document", with_line.alias("passages")).select("document", F.explode("passages").alias("m"))
+    return _apart(placed).select("document.doc_id", F.col("m.line").alias("passage"), "m.licence", "m.dice", "document")
+
+
+def _document(docs: DataFrame) -> Column:
+    """What tells documents apart whose ids are missing or shared."""
+    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(text_of(docs)).alias("text_hash"))
 
 
 def licence_report(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its licences: doc_id, licences (sorted names joined
     by commas, empty if none), n_passages and best_dice (null if none)."""
     docs = corpus_table(spark, root, "documents")
-    found = kept(scan(docs).groupBy("doc_id").agg(
+    found = kept(scan(docs).groupBy("document").agg(
         F.array_join(F.sort_array(F.collect_set("licence")), ",").alias("licences"),
         F.count(F.lit(1)).alias("n_passages"), F.max("dice").alias("best_dice")), "licences")
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    # A struct is never null, so rows without an id find their licences, too.
+    return docs.select("doc_id", _document(docs).alias("document")).join(found, "document", "left").select(
         "doc_id", F.coalesce("licences", F.lit("")).alias("licences"),
         F.coalesce("n_passages", F.lit(0)).alias("n_passages"), "best_dice")
