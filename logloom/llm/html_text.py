@@ -24,12 +24,14 @@ from logloom.llm.common import corpus_table
 from logloom.llm.quality import COMMON
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<([/!?]?)([a-zA-Z][a-zA-Z0-9:-]*+)?((?:[^'\">]++|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<(?=[a-zA-Z/!?])([/!?]?)([a-zA-Z][a-zA-Z0-9:-]*+)?"
+    # Attributes, with values in quotes only after an equals sign: other quotes are strays.
+    r"((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>", re.S)
 # Elements whose content is no text of the page.
 _RAW = frozenset(["script", "style", "noscript", "template", "textarea", "title", "iframe", "object", "svg", "math", "xmp"])
-_DROPPED = frozenset(["nav", "aside", "footer", "form", "button", "select", "dialog", "menu", "fieldset", "head"])
+_DROPPED = frozenset(["nav", "aside", "footer", "button", "select", "datalist", "dialog", "menu", "head"])
 _CONTAINERS = _DROPPED | frozenset(
-    ["body", "div", "section", "article", "main", "header", "ul", "ol", "dl", "table", "figure", "blockquote", "details"])
+    ["body", "div", "form", "fieldset", "section", "article", "main", "header", "ul", "ol", "dl", "table", "figure", "blockquote", "details"])
 _BREAKS = _CONTAINERS | frozenset(
     ["p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "caption", "figcaption", "pre", "hr", "address",
      "center", "summary", "legend", "tbody", "thead", "tfoot", "html"])
@@ -44,6 +46,8 @@ _BESIDE = frozenset(
 # Words that make such a name one of the page's layout, as in "has-sidebar" or "content-sidebar-wrap".
 _LAYOUT = frozenset("has no with without wrap wrapper layout content main page site".split())
 _WORD = re.compile(r"[a-z]+")
+_LINK = re.compile(r"\bhref\s*=", re.I)
+_CLOSED = re.compile(r"(?:^|[\s\"'])/$")  # a slash that ends the tag and no unquoted value
 
 LONG_WORDS = 25  # a block of so many words can be decided by its stop words
 STOP_SHARE = 0.2
@@ -54,6 +58,8 @@ LINK_SHARE = 0.5
 class Block:
     in_article: bool
     beside: bool = False  # in a container named like those beside the article
+    in_form: bool = False
+    is_item: bool = False  # of a list
     parts: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
     text: str = ""
@@ -61,7 +67,7 @@ class Block:
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of ``page`` outside of dropped containers, in order."""
-    found, stack = [Block(False)], []  # of (name, dropped, in article, beside)
+    found, stack = [Block(False)], []  # of (name, dropped, in article, beside, in form)
     links, at, end = 0, 0, len(page)
 
     def add(raw: str) -> None:
@@ -81,9 +87,9 @@ def blocks(page: str) -> list[Block]:
         if not name or m[1] in ("!", "?"):
             continue
         if name == "a":
-            links = 0 if m[1] else 1
+            links = int(not m[1] and bool(_LINK.search(m[3])))
         elif name in _RAW and not m[1]:
-            if not m[3].endswith("/"):
+            if not _CLOSED.search(m[3]):
                 close = re.compile(rf"</{name}\s*>", re.I).search(page, at)
                 at = close.end() if close else end if name != "title" else at
         elif name == "br" or name in ("td", "th", "img", "input"):
@@ -96,16 +102,18 @@ def blocks(page: str) -> list[Block]:
                         if stack[depth][0] == name:
                             del stack[depth:]
                             break
-                elif not m[3].endswith("/"):
-                    _, dropped, in_article, beside = stack[-1] if stack else ("", False, False, False)
+                elif not _CLOSED.search(m[3]):
+                    _, dropped, in_article, beside, in_form = stack[-1] if stack else ("", False, False, False, False)
                     dropped |= name in _DROPPED or name == "header" and not in_article or bool(_HIDDEN.search(m[3]))
                     article = name in ("article", "main")
-                    names = [set(_WORD.findall(n)) for g in _NAMED.findall(m[3]) for n in "".join(g).lower().split()]
-                    named = name != "body" and any(n & _BESIDE and not n & _LAYOUT for n in names)
+                    names = [n for g in _NAMED.findall(m[3]) for n in "".join(g).lower().split()]
+                    words = [{n} if article else set(_WORD.findall(n)) for n in names]  # an article's topics are no sign
+                    named = name != "body" and any(n & _BESIDE and not n & _LAYOUT for n in words)
                     # An article isn't beside itself, whatever the containers around it are called.
                     beside = named or beside and (in_article or not article)
-                    stack.append((name, dropped, in_article or article, beside))
-            found.append(Block(*stack[-1][2:]) if stack else Block(False))
+                    in_form = not article and (in_form or name == "form")
+                    stack.append((name, dropped, in_article or article, beside, in_form))
+            found.append(Block(*stack[-1][2:], name == "li" and not m[1]) if stack else Block(False))
     out = []
     for b in found:
         b.text = " ".join(html.unescape("".join(b.parts)).split())
@@ -122,7 +130,7 @@ def decide(block: Block, known: bool = True) -> bool | None:
     linked = len(" ".join(html.unescape("".join(block.linked)).split()))
     words = block.text.lower().split()
     if linked > LINK_SHARE * len(block.text):
-        return False
+        return None if block.in_article and block.is_item else False  # articles list links, too
     if len(words) < LONG_WORDS:
         return None
     if not known or sum(w.strip(".,;:!?") in COMMON for w in words) >= STOP_SHARE * len(words):
@@ -134,12 +142,19 @@ def main_text(page: str) -> str:
     """The article of ``page``: blocks joined by an empty line, "" if none."""
     every = blocks(page)
     inner = [b for b in every if not b.beside]
+    outside = [b for b in inner if not b.in_form]
     # By stop words, unless no block has enough of them: the language is unknown
-    # then. Containers named like those beside the article count if there's no other text.
-    for found, known in ((inner, True), (inner, False), (every, True), (every, False), (inner, True)):
+    # then. Forms count if there's no other text, as they may hold the whole page,
+    # and containers named like those beside the article come last.
+    for found, known in ((f, known) for f in (outside, inner, every) for known in (True, False)):
         labels = [decide(b, known) for b in found]
         if True in labels:
             break
+    else:  # short lines, such as a poem's, are text if together they are long enough
+        found = outside if any(decide(b) is None for b in outside) else inner
+        labels = [decide(b) for b in found]
+        if sum(len(b.text.split()) for b, label in zip(found, labels) if label is None) >= LONG_WORDS:
+            labels = [label is None for label in labels]
     # Second pass: distance to, and label of, the nearest decided block on either
     # side. Blocks in and outside of <article> and <main> don't decide each other.
     near: list[list[tuple[int, bool]]] = [[] for _ in found]
