@@ -64,7 +64,9 @@ def mix(docs: DataFrame, domain: Column, tokens: Column, budget_tokens: float |
     columns of ``docs`` and ``mix_path``, ``mix_tokens`` and ``mix_epoch``
     (from 0), a row per use. Null levels form a node "-" of their own;
     documents without tokens cost nothing and stay in once. The prefix of a
-    leaf may pass its budget by the last document.
+    leaf may pass its budget by the last document; rows with the same doc_id,
+    or without one, are taken together. Other columns
+    of ``docs`` mustn't be named like those that this function adds.
     """
     spark = docs.sparkSession
     part = lambda c: F.regexp_replace(F.coalesce(c.cast("string"), F.lit("-")), "/", "_")
@@ -126,5 +128,6 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def mixed_documents(docs: DataFrame, fraction: float = 0.9) -> DataFrame:
     """The rows of ``docs`` that make up a mix of ``fraction`` of its words,
     no document twice."""
-    words = _words(docs)
-    return mix(docs, _domain(words), words, None, fraction=fraction).select(docs.columns)
+    # Packed, the columns can't clash with those of the mix.
+    rows = docs.select("doc_id", "lang", "source", _words(docs).alias("words"), F.struct("*").alias("document"))
+    return mix(rows, _domain(rows["words"]), rows["words"], None, fraction=fraction).select("document.*")

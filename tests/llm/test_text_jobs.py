@@ -3,6 +3,7 @@
 import random
 import re
 import textwrap
+import time
 import zlib
 
 import numpy as np
@@ -38,6 +39,20 @@ def test_names_of_layout_containers_lose_no_article():
         assert html_text.main_text(f"<body>{start}<h1>Head</h1><p>{LONG}</p>") == f"Head\n\n{LONG}", start
 
 
+def test_untidy_pages_keep_their_article():
+    text = html_text.main_text
+    assert text(f"<article class='post category-social tag-search'><p>{LONG}</p></article><div class=footer-text>{LONG}</div>") == LONG
+    assert text(f"<form action=x><div><p>{LONG}</p><button>Send</button></div></form>") == LONG
+    assert text(f"<p>{LONG}</p><form><p>{LONG} Subscribe.</p></form>") == LONG
+    assert text(f"<div><a name=top><p>{LONG}</p></div>") == LONG
+    assert text(f"<p>If a < b, {LONG}</p><p>{LONG}</p>") == f"If a < b, {LONG}\n\n{LONG}"
+    assert text(f"<p class=\"a\"\">{LONG}</p>") == LONG
+    assert text(f"<script src=https://x.org/a/>{LONG}</script><p>{LONG}</p>") == LONG
+    assert text(f"<article><p>{LONG}</p><ul><li><a href=x>One</a><li>Two</ul><p>{LONG}</p></article>") == f"{LONG}\n\nOne\n\nTwo\n\n{LONG}"
+    lines = ["The wind is low,", "the night is long,", "and no one knows", "the end of it,"] * 3
+    assert text("".join(f"<div>{line}</div>" for line in lines)) == "\n\n".join(lines)
+
+
 def test_text_in_a_language_without_known_stop_words_is_kept():
     text = "Вчера вечером жители города собрались на площади, чтобы обсудить новый проект парка. " * 3
     page = f"<div><h1>Парк</h1><p>{text}</p></div><div><a href=x>{text}</a></div>"
@@ -137,3 +152,46 @@ def test_search_equals_brute_force(spark):
     want = [(q, k + 1, i, -s) for q in range(0, 400, 100)
             for k, (s, i) in enumerate(sorted((-int(whole[i] @ whole[q]), i) for i in range(400) if i != q)[:10])]
     assert [tuple(r) for r in got] == want
+
+
+def _likest(words, template):
+    """The best Dice coefficient of any passage of ``words``, by trying them all."""
+    pairs = list(zip(words, words[1:]))
+    return max((2 * len(template & set(pairs[i:j])) / (len(template) + len(set(pairs[i:j])))
+                for i in range(len(pairs)) for j in range(i + 1, len(pairs) + 1)), default=0)
+
+
+def test_licence_passages_equal_a_scan_of_all_passages(spark):
+    rnd = random.Random(6)
+    template = " ".join(rnd.choices("abcdefgh", k=150))  # a long template with repeated bigrams
+    bigrams = {tuple(b.split()) for b in licences.word_bigrams(template)}
+    texts = []
+    for _ in range(40):
+        noise = rnd.choice([0, 0.05, 0.1, 0.2, 0.4])
+        words = [w if rnd.random() > noise else rnd.choice("xyz") for w in template.split()]
+        texts.append(" ".join(rnd.choices("abxyz", k=rnd.randrange(30)) + words[rnd.randrange(30):] + rnd.choices("abxyz", k=9)))
+    found = {r.doc_id: r.dice for r in licences.scan(documents(spark, texts), [("own", template)]).groupBy("doc_id").agg(F.max("dice").alias("dice")).collect()}
+    want = {i: _likest(t.split(), bigrams) for i, t in enumerate(texts)}
+    assert {i for i, dice in want.items() if dice >= 0.8} == set(found) and 5 < len(found) < 40
+    assert all(0.8 <= found[i] <= want[i] + 1e-12 for i in found)  # one that shares more may be a little less like it
+
+
+def test_a_long_text_full_of_notices_takes_seconds(spark):
+    notice = next(t for n, t in licences.TEMPLATES if n == "Apache-2.0" and "except" in t)
+    text = (notice + " Some words.\n") * 7000  # 1 MB
+    begun = time.monotonic()
+    assert licences.scan(documents(spark, [text])).count() == 7000
+    assert time.monotonic() - begun < 60
+
+
+def test_licences_stay_with_their_text_where_ids_are_shared(spark, tmp_path):
+    rows = documents(spark, ["Released under the MIT License.", "Nothing.", "Licensed under CC BY 4.0."])
+    rows.selectExpr("nullif(doc_id DIV 2, 1) AS doc_id", "* EXCEPT (doc_id)").write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted((r.doc_id or -1, r.licences) for r in licences.licence_report(spark, str(tmp_path)).collect()) == [
+        (-1, ""), (-1, "CC-BY-4.0"), (-1, "MIT")]
+
+
+def test_extra_columns_pass_through_a_mix(spark):
+    docs = documents(spark, ["some words of text"] * 40 + [None, ""]).selectExpr("*", "'own' AS epochs", "7 AS mix_tokens", "1 AS n", "2 AS path")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns and {(r.epochs, r.mix_tokens) for r in mixed.collect()} == {("own", 7)}
