@@ -54,10 +54,19 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+_POWERS: dict[int, np.ndarray] = {}  # for the usual size of a block
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    factors = np.full(n + 1, base, np.uint64)
-    factors[0] = 1
-    return np.cumprod(factors)
+    """The powers 0 to ``n`` of ``base``, modulo 2 to the 64."""
+    table = _POWERS.get(base)
+    if table is None or len(table) <= n:
+        table = np.full(n + 1 + BLOCK // 16, base, np.uint64)
+        table[0] = 1
+        np.cumprod(table, out=table)
+        if n < 2 * BLOCK:
+            _POWERS[base] = table
+    return table[:n + 1]
 
 
 class Block:
@@ -172,6 +181,7 @@ def _slots(phrases: DataFrame) -> np.ndarray:
                     yield pa.RecordBatch.from_arrays([pa.array(_slot(hashes[first[length == words]]))], ["slot"])
 
     texts = phrases.select(F.concat("phrase", F.lit("\n")).alias("text"), F.xxhash64("lang").alias("key"))
+    texts = texts.repartition("text")  # few tasks for few phrases
     bitmaps = texts.mapInArrow(slots, "slot INT").groupBy(F.shiftright("slot", 15).alias("part")).agg(
         F.bitmap_construct_agg(F.col("slot").bitwiseAND(0x7FFF)).alias("bitmap"))
     bits = np.zeros(1 << SLOT_BITS, np.bool_)
@@ -187,7 +197,7 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     lang = F.coalesce(docs["lang"].cast("string"), F.lit("und"))
     texts = docs.select(F.concat(text_of(docs), F.lit("\n")).alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("key"),
                         F.pmod(F.xxhash64(docs["doc_id"]), F.lit(SHARDS)).cast("int").alias("shard"))
-    texts = kept(texts, "phrase-texts", ["shard"], "zstd")
+    texts = kept(texts, "phrase-texts", ["shard"])
     reached = np.full(1 << SLOT_BITS, NEVER, np.uint8)
     step, newest, counts, complete, totals = 0, 0, None, [], None
     while step <= newest + SHARDS:
@@ -195,7 +205,7 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
         found = _counted(texts.where(F.col("shard") == step % SHARDS), step, table)
         if counts is not None:
             found = found.unionByName(counts.where(F.col("begun") > step - SHARDS))
-        counts = kept(found.groupBy("lang", "phrase", "words", "begun").agg(F.sum("n").alias("n")), "phrase-counts", compression="zstd")
+        counts = kept(found.groupBy("lang", "phrase", "words", "begun").agg(F.sum("n").alias("n")), "phrase-counts")
         table.destroy()
         frequent = counts.where(F.col("n") >= least)
         complete.append(frequent.where(F.col("begun") == step - SHARDS + 1))
