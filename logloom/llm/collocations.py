@@ -54,19 +54,18 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-_POWERS: dict[int, np.ndarray] = {}  # for the usual size of a block
+STRIDE = 4096
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    """The powers 0 to ``n`` of ``base``, modulo 2 to the 64."""
-    table = _POWERS.get(base)
-    if table is None or len(table) <= n:
-        table = np.full(n + 1 + BLOCK // 16, base, np.uint64)
-        table[0] = 1
-        np.cumprod(table, out=table)
-        if n < 2 * BLOCK:
-            _POWERS[base] = table
-    return table[:n + 1]
+def _strides(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` modulo 2 to the 64, in small steps and in strides:
+    the product of one each is any power up to ``size``."""
+    def chain(factor: int, n: int) -> np.ndarray:
+        factors = np.full(n, factor, np.uint64)
+        factors[0] = 1
+        return np.cumprod(factors)
+
+    return chain(base, STRIDE), chain(pow(base, STRIDE, 1 << 64), size // STRIDE + 1)
 
 
 class Block:
@@ -86,8 +85,11 @@ class Block:
         self.doc = np.cumsum(self.text == END)[self.start]
         self.piece = np.cumsum(self.text >= END)[self.start]
         size = len(self.text)
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(CODES[self.text] * _powers(BASE, size)[:size], dtype=np.uint64)])
-        hashes = (sums[self.end] - sums[self.start]) * _powers(pow(BASE, -1, 1 << 64), size)[self.start]
+        steps, strides = _strides(BASE, size)
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(CODES[self.text] * np.multiply.outer(strides, steps).ravel()[:size], out=sums[1:])
+        steps, strides = _strides(pow(BASE, -1, 1 << 64), size)  # take the place in the block out again
+        hashes = (sums[self.end] - sums[self.start]) * steps[self.start % STRIDE] * strides[self.start // STRIDE]
         self.words = _mixed(hashes ^ keys[self.doc])
 
     def phrases(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
@@ -181,7 +183,6 @@ def _slots(phrases: DataFrame) -> np.ndarray:
                     yield pa.RecordBatch.from_arrays([pa.array(_slot(hashes[first[length == words]]))], ["slot"])
 
     texts = phrases.select(F.concat("phrase", F.lit("\n")).alias("text"), F.xxhash64("lang").alias("key"))
-    texts = texts.repartition("text")  # few tasks for few phrases
     bitmaps = texts.mapInArrow(slots, "slot INT").groupBy(F.shiftright("slot", 15).alias("part")).agg(
         F.bitmap_construct_agg(F.col("slot").bitwiseAND(0x7FFF)).alias("bitmap"))
     bits = np.zeros(1 << SLOT_BITS, np.bool_)
