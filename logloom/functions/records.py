@@ -54,6 +54,11 @@ def only_element(outer: Column) -> Column:
     return F.when(F.size(outer) == 1, F.get(outer, F.lit(0)))
 
 
+def parse_array(value: Column, schema: T.DataType) -> Column:
+    """The array in ``value``; null if anything but white space follows it."""
+    return only_element(parse_outer(value, schema))
+
+
 # Decimal or exponent notation; a cast alone also takes "1d", "0x1p3" and "NaN".
 NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
