@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from logloom.llm.common import corpus_table, kept, text_of
 
 LONGEST = 4  # words in a phrase
-SHARDS = 4
+SHARDS = 2  # more start phrases earlier, but merge the counts so far more often
 SLOT_BITS = 24  # size of the table of reached phrases: 16 MB
 BLOCK = 4 << 20  # bytes of text that a task looks at together, about
 NEVER = 255
@@ -39,10 +39,7 @@ COUNTS = "lang STRING, phrase STRING, words INT, begun INT, n BIGINT"
 # No phrase goes across these characters.
 BREAKS = re.compile(rb"[.,;:!?\n\x0b\x0c\r]")
 SPACE, END, BREAK = ord(" "), 0xFE, 0xFF  # the last two occur in no UTF-8 text
-FOLDED = np.arange(256, dtype=np.uint8)
-FOLDED[ord("A"):ord("Z") + 1] += 32
-FOLDED[ord("\t")] = SPACE
-FOLDED[[i for i in range(256) if BREAKS.match(bytes([i]))]] = BREAK
+FOLDED = BREAKS.sub(bytes([BREAK]), bytes(range(256)).lower().replace(b"\t", b" "))  # what each byte becomes
 
 # Factors of the hash of words: a 64-bit number per byte, and odd multipliers.
 CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
@@ -54,7 +51,7 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-STRIDE = 4096
+STRIDE = 1 << 14
 
 
 def _strides(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,19 +72,28 @@ class Block:
     def __init__(self, text: np.ndarray, ends: np.ndarray, keys: np.ndarray):
         """``ends`` are the places after the last byte, a break, of each
         document in ``text``, and ``keys`` tell their languages apart."""
-        text = FOLDED[text]
-        text[ends - 1] = END
-        apart = (text == SPACE) | (text >= END)
-        single = ~((text == SPACE) & np.concatenate([[True], apart[:-1]]))
-        self.text, apart = text[single], apart[single]
-        edges = np.diff(np.concatenate([[1], apart.view(np.int8)]))  # the last byte is no word's
-        self.start, self.end = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
-        self.doc = np.cumsum(self.text == END)[self.start]
-        self.piece = np.cumsum(self.text >= END)[self.start]
+        clean = bytearray(text.tobytes().translate(FOLDED))
+        np.frombuffer(clean, np.uint8)[ends - 1] = END
+        while b"  " in clean:
+            clean = clean.replace(b"  ", b" ")
+        self.text = np.frombuffer(clean, np.uint8)
+        breaks = self.text >= END
+        apart = breaks | (self.text == SPACE)
+        edges = np.flatnonzero(apart[1:] != apart[:-1]) + 1  # the last byte is no word's
+        if not apart[0]:
+            edges = np.concatenate([[0], edges])
+        self.start, self.end = edges[::2], edges[1::2]
+        breaks = np.flatnonzero(breaks)
+        self.piece = np.searchsorted(breaks, self.start)
+        self.doc = np.searchsorted(breaks[self.text[breaks] == END], self.start)
         size = len(self.text)
         steps, strides = _strides(BASE, size)
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(CODES[self.text] * np.multiply.outer(strides, steps).ravel()[:size], out=sums[1:])
+        for at, stride in zip(range(0, size, STRIDE), strides):  # parts that fit a core's cache
+            part = CODES[self.text[at:at + STRIDE]] * steps[:size - at]
+            part *= stride
+            part[:1] += sums[at:at + 1]
+            np.cumsum(part, out=sums[at + 1:at + 1 + STRIDE])
         steps, strides = _strides(pow(BASE, -1, 1 << 64), size)  # take the place in the block out again
         hashes = (sums[self.end] - sums[self.start]) * steps[self.start % STRIDE] * strides[self.start // STRIDE]
         self.words = _mixed(hashes ^ keys[self.doc])
@@ -144,11 +150,15 @@ def _scan(step: int, reached: np.ndarray, block: Block) -> Iterator[tuple[int, n
         if words > 1:
             begun = np.maximum(since[:-1], since[1:]) + 1
             begun[block.piece[:len(begun)] != block.piece[words - 1:]] = NEVER + 1
-        since = reached[_slot(hashes)].astype(np.int32)
+        if words < LONGEST:
+            since = reached[_slot(hashes)].astype(np.int32)
         counted = np.flatnonzero((begun <= step) & (step < begun + SHARDS))
         if len(counted):
-            _, first, n = np.unique(hashes[counted], return_index=True, return_counts=True)
-            yield words, counted[first], begun[counted[first]], n
+            order = np.argsort(hashes[counted])
+            alike = hashes[counted[order]]
+            first = np.flatnonzero(np.concatenate([[True], alike[1:] != alike[:-1]]))
+            n, first = np.diff(first, append=len(alike)), counted[order[first]]
+            yield words, first, begun[first], n
 
 
 def _counted(shard: DataFrame, step: int, table: Broadcast) -> DataFrame:
