@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.functions.days import on_days
 from logloom.functions.logcols import (
     BAND_MISSING_TIME,
     default_operation,
@@ -97,13 +98,6 @@ def operation_band_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def _in_days(start: dt.date, end: dt.date):
-    """Whether gmt_create falls on a UTC day of the closed range. Bare
-    timestamps are compared, so that the scan can skip other days' files."""
-    midnight = lambda day: F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
-    return (F.col("gmt_create") >= midnight(start)) & (F.col("gmt_create") < midnight(end + dt.timedelta(days=1)))
-
-
 def _date_list(start: dt.date, end: dt.date):
     if start > end:
         return F.array().cast("array<date>")
@@ -120,7 +114,7 @@ def operation_daily_stats(
     range probe reaches the driver.
     """
     if start_date is not None and end_date is not None:
-        log = log.where(_in_days(start_date, end_date))
+        log = log.where(on_days("gmt_create", start_date, end_date))
     rows = log.where(F.col("gmt_create").isNotNull()).select(
         utc_day("gmt_create").alias("day"),
         default_operation().alias("operation"),
@@ -156,7 +150,7 @@ def user_daily_calendar(log: DataFrame, as_of: dt.date, n_days: int = 7) -> Data
     start = as_of - dt.timedelta(days=n_days - 1)
     days = _date_list(start, as_of) if n_days > 0 else F.array().cast("array<date>")
     counts = (
-        log.where(F.col("user_id").isNotNull() & _in_days(start, as_of))
+        log.where(F.col("user_id").isNotNull() & on_days("gmt_create", start, as_of))
         .select("user_id", utc_day("gmt_create").alias("day"))
         .groupBy("user_id", "day")
         .agg(F.count(F.lit(1)).alias("calls"))
@@ -309,3 +303,28 @@ def latency_alerts(log: DataFrame, factor: float = 2, days: int = 7, min_calls:
         .select(F.timestamp_seconds("start").alias("hour"), "operation", "calls", half_even_mean("total", "calls").alias("avg_time"),
                 "baseline_calls", half_even_mean("baseline_total", "baseline_calls").alias("baseline_avg"))
     )
+
+
+def retention_cohorts(log: DataFrame) -> DataFrame:
+    """Of the users first seen on each UTC day, how many were active on every
+    later day up to the last one of the log.
+
+    A user is reduced to the set of their active days before the only large
+    shuffle, so a busy user is no larger than a quiet one.
+    """
+    users = (
+        log.where(F.col("user_id").isNotNull() & F.col("gmt_create").isNotNull())
+        .groupBy("user_id").agg(F.collect_set(F.unix_date(utc_day("gmt_create"))).alias("days"))
+    )
+    first = F.array_min("days")
+    active = users.select(first.alias("first"), F.explode("days").alias("day")).groupBy("first", "day").agg(F.count(F.lit(1)).alias("active"))
+    cohorts = active.groupBy("first").agg(F.max("day").alias("last"), F.map_from_entries(F.collect_list(F.struct("day", "active"))).alias("active"))
+    # One row per day of the log is left: few enough for a window over all.
+    cohorts = cohorts.withColumn("last", F.max("last").over(Window.partitionBy()))
+    on = lambda day: F.coalesce(F.try_element_at("active", day), F.lit(0))
+    return (
+        cohorts.select("first", "active", F.explode(F.sequence("first", "last")).alias("day"))
+        .select(F.date_from_unix_date("first").alias("cohort"), (F.col("day") - F.col("first")).alias("day_no"),
+                on(F.col("first")).alias("users"), on(F.col("day")).alias("active"))
+        .select("*", half_even_mean("active", "users").alias("retention"))
+    )

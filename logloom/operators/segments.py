@@ -29,10 +29,12 @@ _SIMPLE_LEAF = re.compile(r"^\s*select\s+([A-Za-z_]\w*)\s+from\s+([A-Za-z_]\w*)\
 
 @dataclass
 class Catalog:
-    """Parsed rule catalog: rule rows plus the distinct leaf SQL texts."""
+    """Parsed rule catalog: rule rows plus the distinct leaf SQL texts.
+    Leaves with a text in ``skipped`` have no members."""
 
     rules: list[dict]
     leaves: list[str] = field(default_factory=list)
+    skipped: frozenset[str] = frozenset()
 
     def leaf_id(self, sql: str) -> int:
         if sql not in self.leaves:
@@ -51,17 +53,17 @@ def _tree(node, cat: Catalog):
             return ("empty",)
         return (kind.lower(), [_tree(c, cat) for c in children])
     sql = node.get("sql")
-    if not isinstance(sql, str) or not sql.strip():
+    if not isinstance(sql, str) or not sql.strip() or sql in cat.skipped:
         return ("empty",)
     return ("leaf", cat.leaf_id(sql))
 
 
-def load_catalog(rules: DataFrame, rule_ids: list[int] | None = None) -> Catalog:
+def load_catalog(rules: DataFrame, rule_ids: list[int] | None = None, skipped: frozenset[str] = frozenset()) -> Catalog:
     """Read the rule catalog (configuration, a few rows) to the driver."""
     if rule_ids is not None:
         rules = rules.where(F.col("id").isin(*rule_ids))
     rows = rules.select("id", "source_id", "name", "code", "rule_content_sql_list", "rule_order").collect()
-    cat = Catalog(rules=[])
+    cat = Catalog(rules=[], skipped=skipped)
     for r in sorted(rows, key=lambda r: r["id"]):
         try:
             tree = json.loads(r["rule_content_sql_list"]) if r["rule_content_sql_list"] else None
@@ -132,13 +134,15 @@ def rule_segments(
     days: list[str],
     rule_ids: list[int] | None = None,
     view: str = "goods_label",
+    skipped: frozenset[str] = frozenset(),
 ) -> DataFrame:
     """Members of every catalog rule, for each day in ``days`` (yyyyMMdd).
+    Leaves whose SQL is in ``skipped`` aren't run and have no members.
 
     Leaves run against ``view``, which holds only that day's rows. Returns
     (the_date_cd, rule_id, source_id, rule_order, goods_id), one row per member.
     """
-    cat = load_catalog(rules, rule_ids)
+    cat = load_catalog(rules, rule_ids, skipped)
     table = labels.where(F.col("the_date_cd").isin(*days))
     empty = spark.createDataFrame([], "the_date_cd string, rule_id bigint, source_id bigint, rule_order int, goods_id bigint")
     leaf_rows = _leaf_members(spark, cat, table, view, "the_date_cd") if cat.leaves else None

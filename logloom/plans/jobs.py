@@ -13,7 +13,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators import bitmaps, ingest, logs, messages, metrics, patterns, running, segments, tagging
+from logloom.functions.days import closed_days, month_days
+from logloom.operators import (bitmaps, ingest, logs, messages, metrics, patterns, rule_audit, running, sales, segments,
+                               tagging)
 from logloom.session import run_dir
 from logloom.sinks.files import with_upload_partitions, write_partitioned
 from logloom.sinks.index import FolderIndex
@@ -125,6 +127,11 @@ def operation_latency_alerts(
     return logs.latency_alerts(_log(spark, root), factor, days, min_calls)
 
 
+def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users first seen on a day, how many come back on each later day."""
+    return logs.retention_cohorts(_log(spark, root))
+
+
 # --- topic messages --------------------------------------------------------
 
 def _write_quarantine(spark: SparkSession, bad: DataFrame, name: str) -> str:
@@ -255,6 +262,12 @@ def rule_catalog_join(spark: SparkSession, root: str, tag_id: int | None = 101)
     return segments.rule_catalog(read_table(spark, root, "compute_rule"), read_table(spark, root, "tags_info"), tag_id)
 
 
+def rule_catalog_audit(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Faults of the rule catalog, and the products of every rule, before the tag build."""
+    return rule_audit.audit_rules(spark, _labels(spark, root), read_table(spark, root, "compute_rule"),
+                                  read_table(spark, root, "tags_info"), tagging.date_cd(as_of))
+
+
 def rules_by_tag(spark: SparkSession, root: str) -> DataFrame:
     """Each tag's rules gathered into one ordered list."""
     return segments.rules_by_tag(read_table(spark, root, "compute_rule"), read_table(spark, root, "tags_info"))
@@ -470,6 +483,20 @@ def sys_log_partitioned_write(spark: SparkSession, root: str, out_dir: str | Non
     return spark.read.schema(PARTITIONED_LOG_SCHEMA).parquet(out)
 
 
+def category_sales_calendar(
+    spark: SparkSession, root: str, month: str = "2026-03", days: tuple[dt.date, dt.date] | None = None, closed: bool = True
+) -> DataFrame:
+    """Sales of every category and day of a ``month``, or of a range of
+    ``days`` that holds both its ends (``closed``) or neither."""
+    first, last = closed_days(*days, closed) if days else month_days(month)
+    return sales.sales_calendar(read_table(spark, root, "category_sale"), first, last)
+
+
+def order_outcome_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per day of creation that were paid, cancelled, replaced or left open."""
+    return sales.order_outcomes(read_table(spark, root, "order_events"))
+
+
 def category_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running quantity total per category, one row per sale in sale_id order."""
     return running.running_totals(
