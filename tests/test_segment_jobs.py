@@ -1,5 +1,6 @@
 """Segment reports against sets computed in plain Python from the rule members."""
 
+import datetime as dt
 from collections import defaultdict
 
 from logloom.plans import jobs
@@ -37,3 +38,11 @@ def test_tiers_sizes_and_packing_agree(spark, sf001):
     assert {r.rule_id: r.members for r in jobs.segment_sizes(spark, sf001).collect()} == {k: len(v) for k, v in expected.items()}
     unpacked = {(r.rule_id, r.goods_id) for r in jobs.segment_unpack(spark, sf001).collect()}
     assert unpacked == {(rule, g) for rule, own in expected.items() for g in own}
+
+
+def test_changes_are_the_difference_of_two_days(spark, sf001):
+    days = dt.date(2026, 3, 30), dt.date(2026, 3, 31)
+    old, new = ({(r.rule_id, r.goods_id) for r in jobs.rule_tree_segments(spark, sf001, day).collect()} for day in days)
+    got = {tuple(r) for r in jobs.tag_segment_changes(spark, sf001, *days).collect()}
+    assert got == {(*m, "entered") for m in new - old} | {(*m, "left") for m in old - new}
+    assert got
