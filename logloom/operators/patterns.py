@@ -95,6 +95,11 @@ def _danger(t: Column) -> Column:
     return t > 1000
 
 
+def latency_stage(t: Column) -> Column:
+    """The stage that a call of duration ``t`` can take: 1 green, 2 yellow, 3 red, 4 danger, 0 none."""
+    return F.when(_green(t), 1).when(_yellow(t), 2).when(_red(t), 3).when(_danger(t), 4).otherwise(0)
+
+
 def match_sequence(
     log: DataFrame,
     within: dt.timedelta = dt.timedelta(minutes=10),

@@ -8,6 +8,7 @@ from logloom.operators import patterns
 from logloom.plans import jobs
 from logloom.session import run_dir
 from logloom.streaming import patterns as streams
+from logloom.streaming.runner import start
 
 
 def _landed(spark, rows, last):
@@ -50,3 +51,19 @@ def test_sequence_stream_equals_batch(spark, sf001):
     expected = jobs.latency_sequence_match(spark, sf001, within)
     assert expected.count() > 0
     assert _same(got, expected)
+
+
+def _states(spark, stream, rows):
+    """How many states the pattern stream made of ``stream(rows)`` keeps while nothing is decided."""
+    path = run_dir(spark, "test-states")
+    rows.write.parquet(path)
+    query = start(stream(spark.readStream.schema(rows.schema).parquet(path)), run_dir(spark, "test-states"),
+                  path=run_dir(spark, "test-states"))
+    query.awaitTermination()
+    return max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress)
+
+
+def test_sequences_of_many_users_share_states(spark):
+    # Made-up calls, one per user.
+    calls = spark.range(3000).selectExpr("id", "id AS user_id", "50 AS time", "timestamp_seconds(1772323200) AS gmt_create")
+    assert 0 < _states(spark, streams.latency_sequences, calls) <= streams.SLOTS
