@@ -29,7 +29,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from logloom.operators.patterns import latency_stage
 
 ORDER_OUTPUT = "create_seq BIGINT, user_id STRING, status STRING, start_ts TIMESTAMP, end_ts TIMESTAMP, pay_seq BIGINT"
-ORDER_STATE = "seqs ARRAY<BIGINT>, kinds ARRAY<STRING>, ts ARRAY<BIGINT>"
 SEQUENCE_OUTPUT = (
     "start_id BIGINT, user_id BIGINT, green_id BIGINT, yellow_id BIGINT, red_id BIGINT, danger_id BIGINT, "
     "start_ts TIMESTAMP, end_ts TIMESTAMP"
@@ -106,80 +105,34 @@ def _matched(rows: DataFrame, ts: str, width: int, bucket: dt.timedelta, output:
         step, output, "rows BINARY", "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def _in_buckets(rows: DataFrame, width: int, size: int, ts: str) -> DataFrame:
-    """Each row in the time bucket (its start) of column ``ts`` and, where a
-    pattern of ``width`` from the bucket before can reach it, in that one too."""
-    past = F.pmod(F.col(ts), F.lit(size))
-    own = F.col(ts) - past
-    return rows.withColumn("bucket", F.explode(F.when(past < width, F.array(own, own - size)).otherwise(F.array(own))))
-
-
-def _buffer(state, rows: Iterator[pd.DataFrame], cols: list[str]) -> pd.DataFrame:
-    frames = [pdf for pdf in rows]
-    if state.exists:
-        saved = state.get
-        frames.insert(0, pd.DataFrame({c: list(v) for c, v in zip(cols, saved)}))
-    if not frames:
-        return pd.DataFrame({c: [] for c in cols})
-    return pd.concat(frames, ignore_index=True)
-
-
 def order_timeouts(events: DataFrame, within: dt.timedelta = dt.timedelta(seconds=1),
                    delay: str = "20 minutes", first: str = "create", second: str = "pay",
-                   bucket: dt.timedelta = dt.timedelta(days=365)) -> DataFrame:
+                   bucket: dt.timedelta = BUCKET) -> DataFrame:
     """Streaming form of ``patterns.match_next`` with a watermark ``delay``."""
-    width = int(within / dt.timedelta(microseconds=1))
-    size = max(width, int(bucket / dt.timedelta(microseconds=1)))
-    prepared = events.withWatermark("ts", delay).selectExpr(
-        "user_id", "seq", "event_type", "ts", "unix_micros(ts) AS ts_us")
-
-    def step(key, rows, state):
-        user, start = key
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        new = [pdf[["seq", "event_type", "ts_us"]].rename(columns={"event_type": "kinds", "seq": "seqs", "ts_us": "ts"})
-               for pdf in rows]
-        buf = _buffer(state, iter(new), ["seqs", "kinds", "ts"])
-        buf = buf.drop_duplicates("seqs").sort_values(["ts", "seqs"], kind="mergesort").reset_index(drop=True)
-        out = []
-        pending_first = None
-        kinds, ts, seqs = buf["kinds"].tolist(), buf["ts"].tolist(), buf["seqs"].tolist()
-        for i, k in enumerate(kinds):
-            if k != first or ts[i] - ts[i] % size != start:
-                continue
-            deadline = ts[i] + width
-            if deadline > wm_us:
-                pending_first = i if pending_first is None else pending_first
-                continue
-            nxt = i + 1 if i + 1 < len(kinds) else None
-            soon = nxt is not None and ts[nxt] < deadline
-            if soon and kinds[nxt] == second:
-                out.append((seqs[i], user, "success", ts[i], ts[nxt], seqs[nxt]))
-            elif not soon:
-                out.append((seqs[i], user, "timeout", ts[i], deadline, None))
-        if pending_first is not None:
-            keep_from = min(ts[pending_first], wm_us)
-        else:
-            keep_from = wm_us
-        kept = buf[buf["ts"] >= keep_from] if len(buf) else buf
-        if pending_first is not None and len(kept):
-            state.update((kept["seqs"].tolist(), kept["kinds"].tolist(), kept["ts"].tolist()))
-            deadlines = [ts[i] + width for i, k in enumerate(kinds)
-                         if k == first and ts[i] - ts[i] % size == start and ts[i] + width > wm_us]
-            state.setTimeoutTimestamp(max(min(deadlines) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        elif len(kept):
-            state.update((kept["seqs"].tolist(), kept["kinds"].tolist(), kept["ts"].tolist()))
-            state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + 1 + width // 1000)
-        else:
-            state.remove()
-        if out:
-            pdf = pd.DataFrame(out, columns=["create_seq", "user_id", "status", "start_ts", "end_ts", "pay_seq"])
-            for c in ("start_ts", "end_ts"):
-                pdf[c] = pd.to_datetime(pdf[c], unit="us", utc=True)
-            pdf["pay_seq"] = pdf["pay_seq"].astype("Int64")
-            yield pdf
+    width = _micros(within)
+    is_kind = lambda kind: F.coalesce((F.col("event_type") == kind).cast("int"), F.lit(0))
+    rows = (events.where("ts IS NOT NULL").withWatermark("ts", delay)
+            .select("user_id", F.col("seq").alias("id"), (is_kind(first) + 2 * is_kind(second)).alias("kind"), "ts"))
+
+    def match(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows[~rows.duplicated(["lane", "id", "no_id"])]
+        lane, at, kind = (rows[c].to_numpy() for c in ("lane", "at", "kind"))
+        start = np.flatnonzero(rows["due"].to_numpy() & (kind & 1 > 0))
+        after = np.minimum(start + 1, len(rows) - 1)
+        soon = (after > start) & (lane[after] == lane[start]) & (at[after] < at[start] + width)
+        paid = soon & (kind[after] & 2 > 0)
+        decided = paid | ~soon
+        start, after, paid = start[decided], after[decided], paid[decided]
+        return pd.DataFrame({
+            "create_seq": _ids(rows, start),
+            "user_id": rows["user_id"].to_numpy()[start],
+            "status": np.where(paid, "success", "timeout"),
+            "start_ts": _time(at[start]),
+            "end_ts": _time(np.where(paid, at[after], at[start] + width)),
+            "pay_seq": _ids(rows, after).where(paid),
+        })
 
-    return _in_buckets(prepared, width, size, "ts_us").groupBy("user_id", "bucket").applyInPandasWithState(
-        step, ORDER_OUTPUT, ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return _matched(rows, "ts", width, bucket, ORDER_OUTPUT, match)
 
 
 def latency_sequences(records: DataFrame, within: dt.timedelta = dt.timedelta(minutes=10),
@@ -215,7 +168,7 @@ def latency_sequences(records: DataFrame, within: dt.timedelta = dt.timedelta(mi
 
 
 def run_order_timeouts(spark, events: DataFrame, out: str, within: dt.timedelta = dt.timedelta(seconds=1),
-                       delay: str = "20 minutes", bucket: dt.timedelta = dt.timedelta(days=365)) -> DataFrame:
+                       delay: str = "20 minutes", bucket: dt.timedelta = BUCKET) -> DataFrame:
     """Run the create-then-pay stream into files and return every decided
     create (successes and timeouts in one output, with a status column)."""
     from logloom.streaming.runner import run_to_end

@@ -67,3 +67,10 @@ def test_sequences_of_many_users_share_states(spark):
     # Made-up calls, one per user.
     calls = spark.range(3000).selectExpr("id", "id AS user_id", "50 AS time", "timestamp_seconds(1772323200) AS gmt_create")
     assert 0 < _states(spark, streams.latency_sequences, calls) <= streams.SLOTS
+
+
+def test_orders_of_many_users_share_states(spark):
+    # Made-up orders, one per user.
+    orders = spark.range(3000).selectExpr("id AS seq", "string(id) AS user_id", "'create' AS event_type",
+                                          "timestamp_seconds(1772323200) AS ts")
+    assert 0 < _states(spark, streams.order_timeouts, orders) <= streams.SLOTS
