@@ -2,6 +2,7 @@
 
 import time
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +67,18 @@ def test_only_hung_calls_time_out_and_ids_stay_exact(spark):
 
 def test_rule_tables_are_discovered(spark, sf001):
     assert {r.view for r in jobs.rule_tables_ingest(spark, sf001).collect()} == {"goods_label", "compute_rule", "tags_info"}
+
+
+def test_parsed_rows_are_handed_on_in_small_parts():
+    class Messages:  # gives back the function that would run on its rows
+        def select(self, *columns):
+            return self
+
+        def mapInPandas(self, run, schema):
+            return run
+
+    # Made-up messages of two records each.
+    rows = pd.DataFrame({"topic": "t", "kafka_partition": 0, "msg_offset": range(6000), "value": '[{"id":1},{"id":2}]'})
+    parts = [len(part) for part in messages.async_parse(Messages(), capacity=4)(iter([rows]))]
+    assert sum(parts) == 12000
+    assert max(parts) < messages.HANDED_ON + 2 * 4
