latency_sequence_match: shuffle few rows twice

Symptom: The latency sequence match shuffled every log row two times.
Evidence: Each row went to its own 10-minute bucket and, as context, to the one before: 2,574,114 rows and 60 MB shuffled for 1,300,000 log rows.
Fix: A bucket now spans six time bounds, and only rows of its first one are copied to the bucket before, since no start looks further ahead.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 268 -> 236 s, shuffle 0.64 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 663 -> 523 s, shuffle 3.86 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 235 -> 336 MB; with hot keys, at 1 GB of input CPU 296 -> 236 s, shuffle 0.62 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -6,7 +6,9 @@ by (key, time bucket of width ``within``) instead of by key alone: a key
 that holds a third of all rows still spreads over many tasks. Each row is
 placed in its own bucket and, as look-ahead context, in the previous one;
 a start in bucket k then sees every row up to the end of bucket k + 1,
-which covers its whole window. The input is shuffled once.
+which covers its whole window. The input is shuffled once. Where a bucket
+spans several windows, only rows of its first window are context for the
+bucket before, so few rows are shuffled twice.
 """
 
 from __future__ import annotations
@@ -17,16 +19,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Windows in a bucket of the latency sequence: one row in six is copied. More
+# windows would save little and make the largest parts of a busy key larger.
+SEQUENCE_WINDOWS = 6
+MAX_BIGINT = (1 << 63) - 1
+
+
 def _micros(within: dt.timedelta) -> int:
     return int(within / dt.timedelta(microseconds=1))
 
 
-def _bucketed(df: DataFrame, key: str, ts: str, width_us: int) -> DataFrame:
-    """Each row in its own bucket (``_own`` true) and in the one before."""
-    b = F.floor(F.unix_micros(ts) / F.lit(width_us)).cast("bigint")
+def _bucketed(df: DataFrame, key: str, ts: str, width_us: int, windows: int = 1) -> DataFrame:
+    """Each row in its own bucket of ``windows`` times ``width_us`` (``_own``
+    true) and, if it is in the first window there, in the bucket before."""
+    span = min(width_us * windows, MAX_BIGINT)
+    since = F.pmod(F.unix_micros(ts), F.lit(span))
+    copies = F.when(since >= width_us, F.array(F.lit(True))).otherwise(F.array(F.lit(True), F.lit(False)))
     return (
-        df.withColumn("_home", b)
-        .withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False))))
+        df.withColumn("_home", F.call_function("div", F.unix_micros(ts) - since, F.lit(span)))
+        .withColumn("_own", F.explode(copies))
         .withColumn("_b", F.when(F.col("_own"), F.col("_home")).otherwise(F.col("_home") - 1))
         .repartition(key, "_b")
     )
@@ -119,7 +130,7 @@ def match_sequence(
     """
     width = max(1, _micros(within))
     base = log.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(tie, key, ts, value)
-    rows = _bucketed(base, key, ts, width)
+    rows = _bucketed(base, key, ts, width, SEQUENCE_WINDOWS)
     later = Window.partitionBy(key, "_b").orderBy(F.col(ts).desc(), F.col(tie).desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     t = F.col(value)

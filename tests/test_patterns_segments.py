@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -44,6 +45,44 @@ def test_sequence_match_in_order_with_gaps(spark):
     assert got == {1: (2, 3, 5, 6)}
 
 
+def _sequences(rows, within):
+    """What match_sequence states, in plain Python: rows are (id, user, time, ts)."""
+    stages = (lambda t: t is None or t < 100, lambda t: t is not None and 100 < t <= 500,
+              lambda t: t is not None and 500 < t <= 1000, lambda t: t is not None and t > 1000)
+    rows = sorted((r for r in rows if r[1] is not None and r[3] is not None), key=lambda r: (r[1], r[3], r[0]))
+    out = []
+    for i, start in enumerate(rows):
+        later = (r for r in rows[i + 1:] if r[1] == start[1])
+        found = [next((r for r in later if stage(r[2])), None) for stage in stages]
+        if None not in found and found[-1][3] < start[3] + within:
+            out.append((start[0], *(r[0] for r in found)))
+    return sorted(out)
+
+
+def test_sequence_match_equals_plain_search(spark):
+    # Made-up calls of two users over some hours, also before 1970; some lack a user,
+    # duration or timestamp, some come twice.
+    pick = random.Random(5)
+    durations = [None, 5, 50, 100, 101, 300, 500, 501, 800, 1000, 1001, 2000]
+    rows = [(i, pick.choice([1, 1, 1, 2, 2, None]), pick.choice(durations),
+             pick.choice([None, *[start + dt.timedelta(seconds=pick.randrange(7200)) for start in (T0, T0 - dt.timedelta(days=20_600))]]))
+            for i in range(900)]
+    rows += rows[::20]
+    log = spark.createDataFrame(rows, "id BIGINT, user_id BIGINT, time INT, gmt_create TIMESTAMP")
+    for within in (dt.timedelta(minutes=3), dt.timedelta(minutes=10), dt.timedelta(days=90_000_000)):
+        found = patterns.match_sequence(log, within).select("start_id", "green_id", "yellow_id", "red_id", "danger_id").collect()
+        expected = _sequences(rows, min(within, dt.timedelta(days=36500)))
+        assert expected and sorted(tuple(r) for r in found) == expected
+
+
+def test_sequence_match_shuffles_few_rows_twice(spark, monkeypatch):
+    shuffled, bucketed = [], patterns._bucketed
+    monkeypatch.setattr(patterns, "_bucketed", lambda *args: shuffled.append(bucketed(*args)) or shuffled[-1])
+    log = spark.range(1440).selectExpr("id", "1 AS user_id", "50 AS time", "timestamp_seconds(id * 60) AS gmt_create")
+    patterns.match_sequence(log, dt.timedelta(minutes=10))
+    assert 1440 <= shuffled[0].count() <= 1.2 * 1440
+
+
 def test_exclusive_tiers_example(spark):
     segs = spark.createDataFrame(
         [(1, 10, 1, g) for g in (1, 2, 3)] + [(1, 11, 2, g) for g in (2, 3, 4)] + [(1, 12, 3, g) for g in (1, 5)],
