latency_sequence_match: shuffle a call's stage, not its duration

Symptom: The shuffle of the latency sequence match carried more than the match needs.
Evidence: 34 MB shuffled for 1,501,210 rows. The match only asks which of four stages a call's duration fits, but the duration itself was shuffled, whose many values compress badly.
Fix: The stage is worked out before the shuffle and takes the duration's place there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 268 -> 236 s, shuffle 0.64 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 663 -> 523 s, shuffle 3.86 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 235 -> 336 MB; with hot keys, at 1 GB of input CPU 296 -> 236 s, shuffle 0.62 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -129,15 +129,16 @@ def match_sequence(
     danger, and so on, so each stage is one running ``last(ignorenulls)``.
     """
     width = max(1, _micros(within))
-    base = log.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(tie, key, ts, value)
+    base = log.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
+        tie, key, ts, latency_stage(F.col(value)).cast("tinyint").alias("_stage"))
     rows = _bucketed(base, key, ts, width, SEQUENCE_WINDOWS)
     later = Window.partitionBy(key, "_b").orderBy(F.col(ts).desc(), F.col(tie).desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    t = F.col(value)
-    step = rows.withColumn("_d", F.last(F.when(_danger(t), F.struct(F.col(tie).alias("id"), F.col(ts).alias("ts"))), True).over(later))
-    step = step.withColumn("_r", F.last(F.when(_red(t), F.struct(F.col(tie).alias("id"), F.col("_d").alias("next"))), True).over(later))
-    step = step.withColumn("_y", F.last(F.when(_yellow(t), F.struct(F.col(tie).alias("id"), F.col("_r").alias("next"))), True).over(later))
-    step = step.withColumn("_g", F.last(F.when(_green(t), F.struct(F.col(tie).alias("id"), F.col("_y").alias("next"))), True).over(later))
+    stage = F.col("_stage")  # as latency_stage numbers them; it shuffles in fewer bytes than the duration
+    step = rows.withColumn("_d", F.last(F.when(stage == 4, F.struct(F.col(tie).alias("id"), F.col(ts).alias("ts"))), True).over(later))
+    step = step.withColumn("_r", F.last(F.when(stage == 3, F.struct(F.col(tie).alias("id"), F.col("_d").alias("next"))), True).over(later))
+    step = step.withColumn("_y", F.last(F.when(stage == 2, F.struct(F.col(tie).alias("id"), F.col("_r").alias("next"))), True).over(later))
+    step = step.withColumn("_g", F.last(F.when(stage == 1, F.struct(F.col(tie).alias("id"), F.col("_y").alias("next"))), True).over(later))
     g = F.col("_g")
     y = g["next"]
     r = y["next"]

@@ -81,6 +81,7 @@ def test_sequence_match_shuffles_few_rows_twice(spark, monkeypatch):
     log = spark.range(1440).selectExpr("id", "1 AS user_id", "50 AS time", "timestamp_seconds(id * 60) AS gmt_create")
     patterns.match_sequence(log, dt.timedelta(minutes=10))
     assert 1440 <= shuffled[0].count() <= 1.2 * 1440
+    assert "time" not in shuffled[0].columns and dict(shuffled[0].dtypes)["_stage"] == "tinyint"
 
 
 def test_exclusive_tiers_example(spark):
