segment_unpack: read bitmaps byte by byte and deal them out evenly

Symptom: The few tasks that unpack member bitmaps ran far longer than all others of the query.
Evidence: The single unpacking task took 2.0 s for 20 bitmaps, where a task of the next slowest stage took 0.4 s. Each of a bitmap's 4096 bytes was cut out of a hex text that was made anew for every byte. Tasks also got bitmaps by file size, which says little about their members, and all members were shuffled to drop repeats.
Fix: Bytes are cut straight from the bitmap. Repeated rows are merged while packed, and bitmaps are dealt to tasks by their bytes and members, so members are no longer shuffled.
Effect: at 1 GB of input CPU 215 -> 161 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 31 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 437 -> 235 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 52 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 201 -> 146 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 30 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -13,6 +13,7 @@ rule's tree becomes a Boolean expression over that set.
 from __future__ import annotations
 
 import json
+import math
 import re
 from dataclasses import dataclass, field
 
@@ -22,6 +23,10 @@ from pyspark.sql import functions as F
 # Bitmap layout: ids are cut into buckets of 32768 = 2^15 positions.
 BUCKET_BITS = 15
 BUCKET_SIZE = 1 << BUCKET_BITS
+BITMAP_BYTES = BUCKET_SIZE // 8
+
+# Bytes and members of bitmaps that a task unpacks, about.
+STEPS_PER_TASK = 1 << 21
 
 _SIMPLE_LEAF = re.compile(r"^\s*select\s+([A-Za-z_]\w*)\s+from\s+([A-Za-z_]\w*)\s+where\s+(.+?)\s*;?\s*$",
                           re.IGNORECASE | re.DOTALL)
@@ -222,22 +227,40 @@ def pack_segments(members: DataFrame, keys: list[str] | None = None) -> DataFram
     )
 
 
+def _merged_bitmaps(packed: DataFrame, keys: list[str]) -> DataFrame:
+    """Each (keys, bucket) once, with the bits of all its rows.
+
+    Rows are dealt to tasks by the work of unpacking them, which is a step per
+    byte and member. Their compressed size doesn't tell: full bitmaps shrink to
+    almost nothing.
+    """
+    work = packed.agg(F.sum(F.bitmap_count("bitmap") + BITMAP_BYTES)).first()[0] or 0
+    # Bytes beyond the length of a bitmap belong to the next bucket.
+    part = F.sequence(F.lit(0), F.ceil(F.octet_length("bitmap") / BITMAP_BYTES).cast("int") - 1)
+    merged = (
+        packed.where(F.octet_length("bitmap") > 0).withColumn("_part", F.explode(part))
+        .select(*keys, (F.col("bucket") + F.col("_part")).alias("bucket"),
+                F.substring("bitmap", F.col("_part") * BITMAP_BYTES + 1, F.lit(BITMAP_BYTES)).alias("bitmap"))
+        .repartition(math.ceil(work / STEPS_PER_TASK) or 1, *keys, "bucket")
+        .groupBy(*keys, "bucket").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+    )
+    # Members without a bucket have no id to tell them apart, so one bit stands for all.
+    one_bit = F.col("bucket").isNull() & (F.bitmap_count("bitmap") > 0)
+    return merged.withColumn("bitmap", F.when(one_bit, F.lit(b"\x01")).otherwise(F.col("bitmap")))
+
+
 def unpack_segments(packed: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per set bit of each bitmap: goods_id = bucket * 32768 + bit.
-    Only non-zero bytes are expanded into bits."""
+    Repeated rows are merged while packed, so members aren't shuffled. Only
+    non-zero bytes are expanded into bits."""
     keys = keys or ["source_id", "rule_id"]
-    hexed = F.hex("bitmap")
-    nonzero = F.filter(
-        F.transform(F.sequence(F.lit(0), F.octet_length("bitmap") - 1),
-                    lambda i: F.struct(i.alias("i"), F.conv(F.substr(hexed, i * 2 + 1, F.lit(2)), 16, 10).cast("int").alias("b"))),
-        lambda x: x["b"] != 0,
-    )
+    byte = F.conv(F.hex(F.substring("bitmap", F.col("_i") + 1, F.lit(1))), 16, 10).cast("int")
     return (
-        packed.select(*keys, "bucket", F.explode(nonzero).alias("_x"))
-        .select(*keys, "bucket", "_x.i", "_x.b", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("_bit"))
-        .where(F.expr("getbit(b, _bit) = 1"))
-        .select(*keys, (F.col("bucket") * BUCKET_SIZE + F.col("i") * 8 + F.col("_bit")).cast("bigint").alias("goods_id"))
-        .distinct()
+        _merged_bitmaps(packed, keys).withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(BITMAP_BYTES - 1))))
+        .select(*keys, "bucket", "_i", byte.alias("_byte")).where("_byte != 0")
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .where("getbit(_byte, _bit) = 1")
+        .select(*keys, (F.col("bucket") * BUCKET_SIZE + F.col("_i") * 8 + F.col("_bit")).cast("bigint").alias("goods_id"))
     )
 
 

@@ -102,6 +102,29 @@ def test_pack_unpack_round_trip(spark):
     assert back == sorted(ids)
 
 
+def _packed(spark, rows):
+    return spark.createDataFrame(rows, "source_id BIGINT, rule_id BIGINT, bucket BIGINT, bitmap BINARY")
+
+
+def test_unpack_odd_bitmaps(spark):
+    # Made-up rows: parts of a bucket, repeated null keys, no bitmap, a longer bitmap, members without a bucket.
+    rows = [(1, 1, -1, b"\x81\x02"), (1, 1, -1, b"\x01\x04"), (None, None, 0, b"\x05"), (None, None, 0, b"\x05"), (1, 2, 0, None),
+            (1, 2, 0, b""), (1, 2, 0, bytes(4096)), (1, 3, 1, bytes(4096) + b"\x03"), (1, 3, 2, b"\x01"), (1, 4, None, b"\x07")]
+    expected = [(1, 1, -32768), (1, 1, -32761), (1, 1, -32759), (1, 1, -32758), (None, None, 0), (None, None, 2),
+                (1, 3, 65536), (1, 3, 65537), (1, 4, None)]
+    assert sorted(map(str, map(tuple, segments.unpack_segments(_packed(spark, rows)).collect()))) == sorted(map(str, expected))
+    assert segments.unpack_segments(_packed(spark, [])).count() == 0
+
+
+def test_unpack_deals_out_a_large_rule_and_shuffles_no_members(spark):
+    packed = _packed(spark, [(1, 1, b, b"\xff" * 4096) for b in range(160)])  # one rule with 160 full buckets
+    plan = segments.unpack_segments(packed)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate")]
+    members = segments.unpack_segments(packed.coalesce(1))
+    per_task = [r["count"] for r in members.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 160 * 32768 and max(per_task) < 0.7 * sum(per_task)
+
+
 def test_rule_tree_and_or_and_empty(spark):
     labels = spark.createDataFrame(
         [(1, "m", 5.0, "20260331"), (2, "m", 50.0, "20260331"), (3, "n", 1.0, "20260331"), (1, "n", 1.0, "20260331")],
